@@ -18,7 +18,7 @@ def reference_date_text(override: Column | str, entry: Column | str) -> Column:
 def parse_dmy(c: Column | str) -> Column:
     """Parse ``d-M-yyyy`` text to a date; impossible or malformed text gives null."""
     c = _col(c)
-    return F.when(c.rlike(DMY_PATTERN), F.try_to_date(c, F.lit("d-M-yyyy")))
+    return F.when(c.rlike(DMY_PATTERN), F.try_to_date(c, "d-M-yyyy"))
 
 
 def month_label(d: Column | str) -> Column:
