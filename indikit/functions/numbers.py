@@ -49,7 +49,7 @@ def safe_ratio(num: Column, den: Column) -> Column:
 def one_decimal_comma(c: Column | str) -> Column:
     """Round half-even to one decimal and write it with a decimal comma (``37,5``)."""
     c = _col(c)
-    return F.when(c.isNotNull(), F.translate(F.format_number(c, "0.0"), ".", ","))
+    return F.when(c.isNotNull(), F.translate(F.call_function("format_number", c, F.lit("0.0")), ".", ","))
 
 
 @pandas_udf(StringType())
@@ -67,6 +67,13 @@ def _shortest_positional(values: pd.Series) -> pd.Series:
 
 def decimal_comma_text(c: Column | str) -> Column:
     """Shortest round-trip digits, decimal comma, no exponent (``1532,0``, ``0,00012``)."""
+    from pyspark.sql import SparkSession
+
+    from indikit.session import share_python_path
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        share_python_path(active)
     return F.translate(_shortest_positional(_col(c).cast("double")), ".", ",")
 
 

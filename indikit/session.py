@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -40,3 +41,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one named parquet table (``<tables_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def share_python_path(spark: SparkSession, root: str | None = None) -> None:
+    """Let Python workers of a local session import this package (or ``root``).
+
+    Only needed where Python runs inside tasks (Arrow-batched helpers, workbook
+    decoding). On a cluster the package is installed on the executors instead, so this
+    is a no-op there.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = root or os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    parts = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in parts:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([root, *parts])
