@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indikit.operators.lookups import bounded_broadcast
 from indikit.session import checkpoint_root
 
 
@@ -78,7 +79,7 @@ def region_closure(region_codes: DataFrame) -> DataFrame:
     is left or after as many rounds as there are codes (a cycle guard).
     """
     checkpoint_root(region_codes.sparkSession)
-    rc = F.broadcast(
+    rc = bounded_broadcast(
         region_codes.select(
             F.col("code").alias("_code"), F.col("parent_code").alias("_parent"), F.col("level").alias("_level")
         )

@@ -4,8 +4,9 @@ Dimension tables that grow with the data (neighbourhood hierarchy, code correcti
 are deduplicated with one aggregation and then joined without a broadcast hint: Spark
 broadcasts them only when their estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and AQE re-plans with runtime sizes, with a
-sort-merge join beyond that. Only tables of fixed size (the region code list, the
-file manifest) carry an explicit broadcast hint.
+sort-merge join beyond that. Tables of fixed size (the region code list, the file
+manifest) are hinted for broadcast through ``bounded_broadcast``, which first checks
+their row count against a bound and leaves the join to the planner beyond it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,22 @@ from pyspark.sql import functions as F
 
 from indikit.functions.text import upper_code
 
+# Largest row count of a dimension table that is hinted for broadcast: far above a
+# region list or file manifest, far below what would strain executor memory.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast once its row count is checked to be at most ``max_rows``.
+
+    The check reads at most ``max_rows + 1`` rows of a static table (a small job). A
+    larger table is returned without the hint, so the planner picks a shuffle join
+    and AQE may still broadcast it when runtime sizes allow.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
 
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str]
@@ -88,9 +105,9 @@ def attach_parents(
 def region_code_for_name(
     region_codes: DataFrame, level: str | None = None
 ) -> DataFrame:
-    """Region name -> code table (optionally one level), broadcast: it has fixed size."""
+    """Region name -> code table (optionally one level), broadcast after its size check."""
     rc = region_codes if level is None else region_codes.filter(F.col("level") == level)
-    return F.broadcast(rc.select(F.col("name").alias("_region_name"), F.col("code").alias("_region_code")))
+    return bounded_broadcast(rc.select(F.col("name").alias("_region_name"), F.col("code").alias("_region_code")))
 
 
 def name_to_code(

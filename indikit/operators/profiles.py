@@ -15,13 +15,16 @@ def null_profile(df: DataFrame, group_col: str, columns: Sequence[str]) -> DataF
     return df.groupBy(group_col).agg(*aggs)
 
 
-def repeated_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+def repeated_rows(df: DataFrame, ignore: Sequence[str] = (), copy_key: Sequence[str] = ()) -> DataFrame:
     """One row: ``n_rows``, ``n_distinct`` (over all columns but ``ignore``; nulls equal) and ``n_extra``.
 
-    Rows are grouped by all their columns (nulls group together) with map-side
-    combining, then the group sizes are summed: one job, one shuffle.
+    Rows are grouped with map-side combining, then the group sizes are summed: one job,
+    one shuffle. Without ``copy_key`` the grouping is over every compared column. A
+    ``copy_key`` names columns on which equal rows are known to be copies of each
+    other; distinct rows are then exactly the distinct keys, so only the key columns
+    are read and shuffled, never the wide text columns of the row.
     """
-    cols = [c for c in df.columns if c not in set(ignore)]
+    cols = list(copy_key) or [c for c in df.columns if c not in set(ignore)]
     groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
@@ -29,10 +32,15 @@ def repeated_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     ).withColumn("n_extra", F.col("n_rows") - F.col("n_distinct"))
 
 
-def repeated_rows_report(tables: Mapping[str, DataFrame], ignore: Mapping[str, Sequence[str]]) -> DataFrame:
+def repeated_rows_report(
+    tables: Mapping[str, DataFrame],
+    ignore: Mapping[str, Sequence[str]],
+    copy_keys: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
     """``repeated_rows`` for several named tables, one row per table."""
+    copy_keys = copy_keys or {}
     parts = [
-        repeated_rows(df, ignore.get(name, ())).select(F.lit(name).alias("table_name"), "*")
+        repeated_rows(df, ignore.get(name, ()), copy_keys.get(name, ())).select(F.lit(name).alias("table_name"), "*")
         for name, df in tables.items()
     ]
     out = parts[0]

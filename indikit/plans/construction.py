@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indikit.operators.checks import require_columns
+from indikit.operators.lookups import bounded_broadcast
 from indikit.session import read_table
 
 # Price classes counted as affordable for the affordable-share indicator.
@@ -48,7 +49,7 @@ def is_affordable(price_class: Column | str, classes: Sequence[str] = AFFORDABLE
 
 def with_file_period(projects: DataFrame, source_files: DataFrame) -> DataFrame:
     """Attach each row's year from the file manifest (a broadcast: one row per delivered file)."""
-    manifest = F.broadcast(source_files.select("source_file", F.col("period").cast("int").alias("period")))
+    manifest = bounded_broadcast(source_files.select("source_file", F.col("period").cast("int").alias("period")))
     return projects.join(manifest, "source_file", "inner")
 
 
@@ -107,7 +108,7 @@ def construction_all_regions(
     projects: DataFrame, source_files: DataFrame, region_codes: DataFrame, classes: Sequence[str] = AFFORDABLE_CLASSES
 ) -> DataFrame:
     """As construction_kpis for every COROP region named exactly as in the region list."""
-    corops = F.broadcast(
+    corops = bounded_broadcast(
         region_codes.filter(F.col("level") == "corop").select(F.col("name").alias("corop"), F.col("code").alias("geoitem"))
     )
     rows = with_file_period(projects.join(corops, "corop", "inner"), source_files)
@@ -188,7 +189,7 @@ def project_row_checks(projects: DataFrame, region_codes: DataFrame) -> DataFram
     copies, so only ``(source_file, plan_id)`` pairs are shuffled, not whole rows with
     their free text.
     """
-    corops = F.broadcast(
+    corops = bounded_broadcast(
         region_codes.filter(F.col("level") == "corop").select(F.col("name").alias("_corop_name")).distinct()
     )
     flagged = projects.join(corops, projects["corop"] == corops["_corop_name"], "left")

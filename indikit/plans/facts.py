@@ -169,12 +169,18 @@ DUPLICATE_CHECK_TABLES = {
     "nbhd_regions": ("sheet_row",),
     "code_fixes": ("sheet_row",),
 }
+# Tables whose rows, when equal on these columns, are copies of each other: the plan id
+# of a project row, the file and data line of a form row. Both carry long free text.
+COPY_KEYS = {
+    "projects": ("plan_id",),
+    "form_entries": ("source_file", "line_no"),
+}
 
 
 def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, distinct rows and repeated rows for each raw input table."""
     tables = {name: read_table(spark, tables_dir, name) for name in DUPLICATE_CHECK_TABLES}
-    return repeated_rows_report(tables, DUPLICATE_CHECK_TABLES)
+    return repeated_rows_report(tables, DUPLICATE_CHECK_TABLES, COPY_KEYS)
 
 
 # --- entries over a folder of named parquet tables -------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indikit.operators.graph import region_closure, resolve_chains
-from indikit.operators.lookups import correction_map, current_neighbourhoods
+from indikit.operators.lookups import bounded_broadcast, correction_map, current_neighbourhoods
 from indikit.session import read_table
 
 
@@ -20,8 +20,8 @@ def region_ancestors(nbhd_regions: DataFrame, region_codes: DataFrame) -> DataFr
     nbhd = current_neighbourhoods(nbhd_regions)
     municipality = nbhd.select("bu_code", F.lit(1).alias("depth"), F.col("gm_code").alias("ancestor"),
                                F.lit("gemeente").alias("level"))
-    corop_codes = F.broadcast(region_codes.select(F.col("name").alias("corop_naam"), F.col("code").alias("_corop")))
-    closure = F.broadcast(region_closure(region_codes))
+    corop_codes = bounded_broadcast(region_codes.select(F.col("name").alias("corop_naam"), F.col("code").alias("_corop")))
+    closure = bounded_broadcast(region_closure(region_codes))
     upper = (
         nbhd.join(corop_codes, "corop_naam", "inner")
         .join(closure, F.col("_corop") == closure["code"], "inner")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from indikit.functions.numbers import safe_ratio
 from indikit.functions.text import clean_region_name, level_tag, strip_level_tag
 from indikit.operators.checks import require_columns
+from indikit.operators.lookups import bounded_broadcast
 from indikit.session import read_table
 
 POPULATION = "BevolkingAanHetEindeVanDePeriode_15"
@@ -73,7 +74,7 @@ def area_per_thousand(records: DataFrame, region_codes: DataFrame, whole_years:
     sel = stat_region_selection(records)
     if whole_years:
         sel = sel.filter(is_whole_year("Perioden"))
-    areas = F.broadcast(region_codes.select(F.col("code").alias("RegioS"), "area_km2"))
+    areas = bounded_broadcast(region_codes.select(F.col("code").alias("RegioS"), "area_km2"))
     rated = sel.join(areas, "RegioS", "inner").withColumn(
         "mo_12d", safe_ratio(F.col("area_km2"), F.col(POPULATION)) * F.lit(1000.0)
     )
@@ -118,7 +119,7 @@ def area_per_thousand_all_regions(records: DataFrame, region_codes: DataFrame) -
     for tag, (rc_level, published) in LEVELS.items():
         list_level = list_level.when(F.col("level") == tag, F.lit(rc_level))
         geolevel = geolevel.when(F.col("level") == tag, F.lit(published))
-    codes = F.broadcast(
+    codes = bounded_broadcast(
         region_codes.select(
             clean_region_name("name").alias("_name"), F.col("level").alias("_level"), "code", "area_km2"
         )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indikit.functions.numbers import to_double, to_int_or_zero
+from indikit.operators.lookups import bounded_broadcast
 from indikit.operators.reshape import unpivot_packed
 from indikit.session import read_table
 
@@ -32,7 +33,7 @@ def label_codes(df: DataFrame, region_codes: DataFrame, label_col: str = "regio"
     label = F.col(label_col)
     prefix = f"{province_name}: "
     lookup_name = F.when(label.startswith(prefix), F.substring(label, len(prefix) + 1, 1 << 20)).otherwise(label)
-    codes = F.broadcast(region_codes.select(F.col("name").alias("_lookup"), F.col("code").alias("_code")))
+    codes = bounded_broadcast(region_codes.select(F.col("name").alias("_lookup"), F.col("code").alias("_code")))
     joined = df.withColumn("_lookup_name", lookup_name).join(codes, F.col("_lookup_name") == F.col("_lookup"), "left")
     geoitem = F.when(label == NATIONAL_LABEL, F.lit("nl00")).otherwise(F.col("_code"))
     geolevel = (
