@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indikit.operators.checks import require_columns, require_non_empty
+from indikit.operators.graph import resolve_chains
 from indikit.operators.lookups import (
     attach_parents,
     correct_codes,
@@ -26,6 +27,7 @@ from indikit.operators.lookups import (
     name_to_code,
     province_neighbourhoods,
 )
+from indikit.plans.regions import CODE_FIX_CHAINS_SQL
 from indikit.session import read_table
 
 FOCUS_PROVINCE = "pv31"
@@ -36,26 +38,56 @@ ROLLUP_MEASURES = {"mo_10a": "lbm", "d_39a": "fys", "d_39aa": "vrz"}
 SCORE_COLUMNS = ("lbm", "won", "fys", "soc", "onv", "vrz")
 
 
-def corrected_scores(scores: DataFrame, code_fixes: DataFrame) -> DataFrame:
-    """Every score row with ``bu_code`` upper-cased and corrected once; ``bu_code_raw`` keeps the original."""
+def corrected_scores(
+    scores: DataFrame, code_fixes: DataFrame, corrections: DataFrame | None = None
+) -> DataFrame:
+    """Every score row with ``bu_code`` upper-cased and corrected; ``bu_code_raw`` keeps the original.
+
+    ``corrections`` (``from_code``, ``to_code``) defaults to one hop of ``code_fixes``.
+    """
     require_columns(scores, ["bu_code", "jaar"], "scores")
-    out = correct_codes(scores, correction_map(code_fixes), "bu_code", raw_col="bu_code_raw")
+    if corrections is None:
+        corrections = correction_map(code_fixes)
+    out = correct_codes(scores, corrections, "bu_code", raw_col="bu_code_raw")
     return out.select("bu_code_raw", "bu_code", "jaar", *SCORE_COLUMNS)
 
 
-def scores_with_parents(scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame) -> DataFrame:
+def scores_with_parents(
+    scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, corrections: DataFrame | None = None
+) -> DataFrame:
     """Corrected score rows with gm_code, corop_naam and prov_code of the current neighbourhood row."""
-    fixed = corrected_scores(scores, code_fixes)
+    fixed = corrected_scores(scores, code_fixes, corrections)
     parents = current_neighbourhoods(nbhd_regions)
     out = attach_parents(fixed, parents, "bu_code", ["gm_code", "corop_naam", "prov_code"])
     return out.select("bu_code", "jaar", "lbm", "fys", "vrz", "gm_code", "corop_naam", "prov_code")
 
 
+def chain_corrections(code_fixes: DataFrame) -> DataFrame:
+    """Upper-cased old code -> the code its correction chain ends at.
+
+    Codes on a cycle have no current code and get no correction (they stay as given).
+    """
+    chains = resolve_chains(correction_map(code_fixes))
+    return chains.filter(F.col("final_code").isNotNull()).select(
+        F.col("buurt_code").alias("from_code"), F.col("final_code").alias("to_code")
+    )
+
+
 def province_scores(
-    scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, province: str = FOCUS_PROVINCE
+    scores: DataFrame,
+    code_fixes: DataFrame,
+    nbhd_regions: DataFrame,
+    province: str = FOCUS_PROVINCE,
+    corrections: DataFrame | None = None,
 ) -> DataFrame:
-    """Corrected score rows whose neighbourhood currently lies in ``province``, with its COROP name."""
-    fixed = correct_codes(scores, correction_map(code_fixes), "bu_code")
+    """Corrected score rows whose neighbourhood currently lies in ``province``, with its COROP name.
+
+    ``corrections`` (``from_code``, ``to_code``; one row per ``from_code``) defaults to
+    one hop of ``code_fixes``.
+    """
+    if corrections is None:
+        corrections = correction_map(code_fixes)
+    fixed = correct_codes(scores, corrections, "bu_code")
     members = province_neighbourhoods(nbhd_regions, province).select("bu_code", "corop_naam")
     return fixed.join(members, "bu_code", "inner")
 
@@ -69,6 +101,7 @@ def liveability_rollup(
     years: Sequence[int] = ROLLUP_YEARS,
     measures: dict[str, str] | None = None,
     check_members: bool = True,
+    corrections: DataFrame | None = None,
 ) -> DataFrame:
     """Yearly means per COROP region of ``province`` as long indicator rows.
 
@@ -77,7 +110,7 @@ def liveability_rollup(
     Fails when no score row passes province membership.
     """
     measures = measures or ROLLUP_MEASURES
-    members = province_scores(scores, code_fixes, nbhd_regions, province)
+    members = province_scores(scores, code_fixes, nbhd_regions, province, corrections)
     if check_members:
         require_non_empty(members, f"no score row lies in a neighbourhood of {province}")
     means = (
@@ -96,9 +129,25 @@ def liveability_rollup(
     )
 
 
-def liveability_by_municipality(scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame) -> DataFrame:
+def liveability_rollup_chained(
+    scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, region_codes: DataFrame
+) -> DataFrame:
+    """As ``liveability_rollup``, with every code corrected through its whole correction chain.
+
+    One hop leaves a neighbourhood renamed twice (old -> older -> current) at an
+    intermediate code the hierarchy no longer lists, so its scores drop out of the
+    means; following the chain to its end keeps them.
+    """
+    return liveability_rollup(
+        scores, code_fixes, nbhd_regions, region_codes, corrections=chain_corrections(code_fixes)
+    )
+
+
+def liveability_by_municipality(
+    scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, corrections: DataFrame | None = None
+) -> DataFrame:
     """Per municipality and year: row count and means of lbm, fys and vrz (all provinces)."""
-    rows = scores_with_parents(scores, code_fixes, nbhd_regions).filter(F.col("gm_code").isNotNull())
+    rows = scores_with_parents(scores, code_fixes, nbhd_regions, corrections).filter(F.col("gm_code").isNotNull())
     return rows.groupBy("gm_code", "jaar").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("lbm").alias("lbm"), F.avg("fys").alias("fys"), F.avg("vrz").alias("vrz")
     )
@@ -235,6 +284,10 @@ def liveability_rollup_from_tables(spark: SparkSession, tables_dir: str) -> Data
     return liveability_rollup(scores, fixes, regions, read_table(spark, tables_dir, "region_codes"))
 
 
+def liveability_rollup_chained_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return liveability_rollup_chained(*_inputs(spark, tables_dir), read_table(spark, tables_dir, "region_codes"))
+
+
 def nbhd_code_correction_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores, fixes, _ = _inputs(spark, tables_dir)
     return corrected_scores(scores, fixes)
@@ -253,6 +306,12 @@ def liveability_by_municipality_from_tables(spark: SparkSession, tables_dir: str
     return liveability_by_municipality(*_inputs(spark, tables_dir))
 
 
+def liveability_by_municipality_chained_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipality means over every year, with codes corrected through their whole chain."""
+    scores, fixes, regions = _inputs(spark, tables_dir)
+    return liveability_by_municipality(scores, fixes, regions, chain_corrections(fixes))
+
+
 def liveability_all_levels_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return liveability_all_levels(*_inputs(spark, tables_dir), read_table(spark, tables_dir, "region_codes"))
 
@@ -302,6 +361,14 @@ from means m cross join (values ('mo_10a'), ('d_39a'), ('d_39aa')) ind(indicator
 left join region_codes c on c.name = m.corop_naam
 """
 
+# The rollup with the one-hop correction table replaced by the end of each chain.
+LIVEABILITY_ROLLUP_CHAINED_SQL = (
+    LIVEABILITY_ROLLUP_SQL[: LIVEABILITY_ROLLUP_SQL.index("fixes as (")]
+    + "fixes as (select buurt_code as from_code, final_code as to_code "
+    + f"from ({CODE_FIX_CHAINS_SQL}) where final_code is not null),\n"
+    + LIVEABILITY_ROLLUP_SQL[LIVEABILITY_ROLLUP_SQL.index("current_nbhd as ("):]
+)
+
 NBHD_CODE_CORRECTION_SQL = f"""
 with {_SCORE_CTES}
 select bu_code_raw, bu_code, jaar, lbm, won, fys, soc, onv, vrz from fixed
@@ -323,6 +390,14 @@ select gm_code, jaar, count(*) as n_rows, avg(lbm) as lbm, avg(fys) as fys, avg(
 from with_parents where gm_code is not null group by 1, 2
 """
 
+# The municipality means with the one-hop correction table replaced by the end of each chain.
+LIVEABILITY_BY_MUNICIPALITY_CHAINED_SQL = (
+    LIVEABILITY_BY_MUNICIPALITY_SQL[: LIVEABILITY_BY_MUNICIPALITY_SQL.index("fixes as (")]
+    + "fixes as (select buurt_code as from_code, final_code as to_code "
+    + f"from ({CODE_FIX_CHAINS_SQL}) where final_code is not null),\n"
+    + LIVEABILITY_BY_MUNICIPALITY_SQL[LIVEABILITY_BY_MUNICIPALITY_SQL.index("current_nbhd as ("):]
+)
+
 LIVEABILITY_ALL_LEVELS_SQL = f"""
 with {_SCORE_CTES},
 rows as (select * from with_parents where gm_code is not null)

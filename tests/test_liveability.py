@@ -11,10 +11,12 @@ from tests.conftest import duck
 
 CASES = [
     (lv.liveability_rollup_from_tables, lv.LIVEABILITY_ROLLUP_SQL),
+    (lv.liveability_rollup_chained_from_tables, lv.LIVEABILITY_ROLLUP_CHAINED_SQL),
     (lv.nbhd_code_correction_from_tables, lv.NBHD_CODE_CORRECTION_SQL),
     (lv.province_neighbourhoods_from_tables, lv.PROVINCE_NEIGHBOURHOODS_SQL),
     (lv.parent_region_lookup_from_tables, lv.PARENT_REGION_LOOKUP_SQL),
     (lv.liveability_by_municipality_from_tables, lv.LIVEABILITY_BY_MUNICIPALITY_SQL),
+    (lv.liveability_by_municipality_chained_from_tables, lv.LIVEABILITY_BY_MUNICIPALITY_CHAINED_SQL),
     (lv.liveability_all_levels_from_tables, lv.LIVEABILITY_ALL_LEVELS_SQL),
     (lv.score_drop_reasons_from_tables, lv.SCORE_DROP_REASONS_SQL),
     (lv.score_null_profile_from_tables, lv.SCORE_NULL_PROFILE_SQL),
@@ -98,3 +100,26 @@ def test_quantiles_within_rank_bound(spark, sf01):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_chained_rollup_follows_whole_chain(spark):
+    # Invented rows: OLD -> MID -> BU01 is a two-hop chain; C1 <-> C2 is a cycle.
+    scores = spark.createDataFrame(
+        [("old", 2020, 2.0), ("BU01", 2020, 4.0), ("c1", 2020, 8.0)], "bu_code string, jaar int, lbm double"
+    ).withColumns({"fys": F.lit(1.0), "vrz": F.lit(1.0)})
+    fixes = spark.createDataFrame(
+        [("OLD", "mid", 1), ("MID", "BU01", 2), ("C1", "C2", 3), ("c2", "c1", 4)],
+        "buurt_code string, buurt_code_correctie string, sheet_row long",
+    )
+    regions = spark.createDataFrame(
+        [("BU01", "n", "GM1", "g", "North", "pv31", 1), ("C1", "n", "GM1", "g", "North", "pv31", 2)],
+        "bu_code string, bu_naam string, gm_code string, gm_naam string, corop_naam string, prov_code string, "
+        "sheet_row long",
+    )
+    codes = spark.createDataFrame([("cr37", "North")], "code string, name string")
+    chained = {r.indicator: r.value for r in lv.liveability_rollup_chained(scores, fixes, regions, codes).collect()}
+    one_hop = {r.indicator: r.value for r in lv.liveability_rollup(scores, fixes, regions, codes).collect()}
+    # Chained: OLD reaches BU01 (2.0 and 4.0); C1 sits on a cycle, keeps its own code (8.0).
+    assert chained["mo_10a"] == pytest.approx((2.0 + 4.0 + 8.0) / 3)
+    # One hop: OLD stops at MID (unknown) and C1 becomes C2 (unknown): only 4.0 is kept.
+    assert one_hop["mo_10a"] == pytest.approx(4.0)
