@@ -7,24 +7,27 @@ checkpoint records which files were processed, so a restart resumes where it sto
   (whole source files, or whole periods) and replaces exactly those output partitions
   with a dynamic partition overwrite. Replaying a batch after a crash, or a file
   delivered again with the same rows, rewrites the same partitions with the same rows.
-- Yearly score batches: the per-year output partitions are the state; a batch replaces
-  only its own years, so earlier years are never reread or changed.
+- Score files: the running sum and count of every score per region and year live in
+  the stream's state store (checkpointed with it), so a year may arrive in any number
+  of files and earlier files are never reread; each batch writes the complete table
+  of means, which is bounded by regions x years.
 - Statistics pages: area per inhabitant is row-wise, so the stream appends to a file
   sink, which commits each batch exactly once through its own log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from indikit.operators.checks import STEWARD_COLUMN
+from indikit.operators.lookups import name_to_code
 from indikit.plans.construction import construction_kpis
 from indikit.plans.forms import form_indicators
-from indikit.plans.liveability import liveability_rollup
+from indikit.plans.liveability import FOCUS_PROVINCE, ROLLUP_MEASURES, ROLLUP_YEARS, province_scores
 from indikit.plans.statistics import area_per_thousand
 from indikit.sources.stat_pages import PAGE_SCHEMA
 
@@ -126,17 +129,41 @@ def run_score_years(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     wait: bool = True,
+    province: str = FOCUS_PROVINCE,
+    years: Sequence[int] = ROLLUP_YEARS,
 ) -> StreamingQuery:
-    """Regional liveability means per year as yearly score batches arrive.
+    """Regional liveability means per year, kept current as score files arrive.
 
-    A batch holds whole years; it writes only those years' output partitions.
+    Score rows are corrected and matched to the province's neighbourhoods as they
+    stream in (joins with the static dimension tables), then averaged per COROP region
+    and year by a streaming aggregation whose state holds each group's sum and count.
+    A year can be spread over several files and batches. Output: the indicator rows of
+    ``liveability_rollup``, rewritten whole after each batch.
     """
+    scores = _file_stream(spark, SCORES_SCHEMA, input_dir, files_per_batch)
+    members = province_scores(scores, code_fixes, nbhd_regions, province).filter(F.col("jaar").isin(list(years)))
+    means = members.groupBy("corop_naam", "jaar").agg(
+        *[F.avg(col).alias(ind) for ind, col in ROLLUP_MEASURES.items()]
+    )
 
     def batch(df: DataFrame, _batch_id: int) -> None:
-        means = liveability_rollup(df, code_fixes, nbhd_regions, region_codes, check_members=False)
-        _replace_partitions(means, output_dir, "period")
+        long = df.unpivot(["corop_naam", "jaar"], list(ROLLUP_MEASURES), "indicator", "value")
+        coded = name_to_code(long, F.col("corop_naam"), region_codes, "geoitem")
+        coded.select(
+            "indicator", "geoitem", F.lit("corop_id").alias("geolevel"),
+            F.col("jaar").cast("int").alias("period"), F.col("value").cast("double").alias("value"),
+        ).write.mode("overwrite").parquet(output_dir)
 
-    return _run(_file_stream(spark, SCORES_SCHEMA, input_dir, files_per_batch), checkpoint_dir, batch, wait)
+    query = (
+        means.writeStream.outputMode("complete")
+        .foreachBatch(batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    if wait:
+        query.awaitTermination()
+    return query
 
 
 def run_area_stream(
