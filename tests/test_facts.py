@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from indikit.plans import facts as fc
-from indikit.session import scratch_dir
+from indikit.plans.shortage import housing_shortage_series
+from indikit.session import read_table, scratch_dir
 from indikit.sinks.publish import publish_indicators
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -105,3 +109,40 @@ def test_replace_indicators(spark):
     fc.merge_into_fact_table(batch, path)
     assert sorted(os.listdir(os.path.join(local, "indicator=b"))) == before
     assert_same_rows(fc.read_fact_table(spark, path).collect(), expected)
+
+
+def _published_measure(text):
+    """A measure as read back: empty is None, a decimal-comma or point number a float, else text."""
+    if text is None or text == "":
+        return None
+    if re.fullmatch(r"[+-]?[0-9]+([.,][0-9]*)?", text):
+        return float(text.replace(",", "."))
+    return text
+
+
+def test_catalog_files_round_trip(spark, sf01):
+    out = scratch_dir(spark, "catalog-test")
+    report = {r.indicator: r.data_rows for r in fc.indicator_catalog(spark, sf01, out).collect()}
+    shortage = housing_shortage_series(read_table(spark, sf01, "sheet_cells"), read_table(spark, sf01, "region_codes"))
+    facts = fc.complete_facts(
+        fc.fact_parts_from_tables(spark, sf01).unionByName(fc.as_facts(shortage, F.lit("mo_11a"), F.col("mo_11a")))
+    ).collect()
+    expected = {}
+    for r in facts:
+        measure = _published_measure(r.value_text) if r.value_text is not None else r.value
+        dims = tuple(sorted((r.dims or {}).items()))
+        expected.setdefault(r.indicator, []).append((r.geoitem, r.geolevel, r.period, dims, measure))
+    assert "mo_11a" in report and report == {k: len(v) for k, v in expected.items()}
+    local = out.removeprefix("file:")
+    for indicator, want in expected.items():
+        with open(os.path.join(local, f"{indicator}.csv"), encoding="utf-8", newline="") as f:
+            header, *lines = list(csv.reader(f, delimiter=";"))
+        got = []
+        for line in lines:
+            cells = dict(zip(header, line))
+            dims = tuple(sorted((k, cells[k]) for k in header if k.startswith("dim_")))
+            measure = _published_measure(cells[indicator])
+            got.append((cells["geoitem"], cells["geolevel"], cells["period"], dims, measure))
+        assert sorted(got, key=repr) == sorted(want, key=repr), indicator
+        order = [(g, p) for g, _, p, _, _ in got]
+        assert order == sorted(order), f"{indicator}: rows not ordered by region and period"
