@@ -3,8 +3,9 @@
 Every indicator job converts to one shape,
 ``indicator, geolevel, geoitem, period, dims, value, value_text``, where ``dims`` holds
 optional dimensions (e.g. the survey answer) and ``value_text`` holds hand-entered text.
-The fact table is persisted partitioned by ``indicator``, so replacing the indicators of
-a new run rewrites only their partitions and leaves the others untouched.
+The fact table is stored as an append-only versioned table partitioned by ``indicator``:
+replacing the indicators of a new run writes only those indicators as a new version,
+and nothing stored earlier is deleted.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from indikit.plans.statistics import area_per_thousand
 from indikit.plans.survey import survey_satisfaction_shares
 from indikit.session import read_table, scratch_dir
 from indikit.sinks.publish import FACT_COLUMNS, publish_indicators
+from indikit.sinks.versions import append_version, latest_rows, next_version
 
 # A number with '.' decimals as typed in a form (``61.4``, ``2525``); ``65,13`` is text.
 POINT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -118,12 +120,13 @@ def indicator_profile(facts: DataFrame) -> DataFrame:
 
 
 def write_fact_table(facts: DataFrame, path: str) -> None:
-    """Persist the fact table as parquet partitioned by indicator (replacing the whole table)."""
-    facts.select(*FACT_COLUMNS).write.mode("overwrite").partitionBy("indicator").parquet(path)
+    """Store the fact table at a new ``path`` as its first version, partitioned by indicator."""
+    append_version(facts.select(*FACT_COLUMNS), path, 0, ["indicator"])
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    """The stored fact table: for every indicator, the rows of its latest version."""
+    return latest_rows(spark, path, ["indicator"], distinct=False).select(*FACT_COLUMNS)
 
 
 def replace_indicators(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -134,19 +137,15 @@ def replace_indicators(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_into_fact_table(batch: DataFrame, path: str) -> None:
-    """Replace, in the stored table at ``path``, every indicator partition the batch produces.
+    """Replace, in the stored table at ``path``, every indicator the batch produces.
 
-    Dynamic partition overwrite rewrites only the batch's indicator partitions, each
-    replaced as a whole at commit; other partitions' files are not touched. Writing the
-    same batch again gives the same table.
+    The batch is appended as a new version partitioned by indicator, so only the
+    batch's indicators are written; readers take each indicator from its latest
+    version, and the files of earlier versions stay as they were. The result is
+    ``replace_indicators(stored, batch)``.
     """
-    (
-        batch.select(*FACT_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("indicator")
-        .parquet(path)
-    )
+    spark = batch.sparkSession
+    append_version(batch.select(*FACT_COLUMNS), path, next_version(spark, path), ["indicator"])
 
 
 def decimal_comma_render(history: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """Streaming and incremental indicator jobs that survive restarts.
 
-All four jobs read arriving files with Structured Streaming's file source, whose
-checkpoint records which files were processed, so a restart resumes where it stopped.
-
-- Form exports and project deliveries: each micro-batch recomputes the affected keys
-  (whole source files, or whole periods) and replaces exactly those output partitions
-  with a dynamic partition overwrite. Replaying a batch after a crash, or a file
-  delivered again with the same rows, rewrites the same partitions with the same rows.
+All jobs read arriving files with Structured Streaming's file source, whose checkpoint
+records which files were processed, so a restart resumes where it stopped. Outputs are
+append-only versioned tables (``indikit.sinks.versions``) with the micro-batch id as
+version: nothing written earlier is deleted, and readers take the latest rows per key.
+
+- Form exports and project deliveries: each micro-batch recomputes the keys it touches
+  (whole source files, or whole periods) and appends them; a file delivered again, or
+  a batch replayed after a crash, gives the same rows for its key.
 - Score files: the running sum and count of every score per region and year live in
   the stream's state store (checkpointed with it), so a year may arrive in any number
-  of files and earlier files are never reread; each batch writes the complete table
-  of means, which is bounded by regions x years.
+  of files and earlier files are never reread; each batch appends the groups it
+  changed.
 - Statistics pages: area per inhabitant is row-wise, so the stream appends to a file
   sink, which commits each batch exactly once through its own log.
 """
@@ -29,6 +30,7 @@ from indikit.plans.construction import construction_kpis
 from indikit.plans.forms import form_indicators
 from indikit.plans.liveability import FOCUS_PROVINCE, ROLLUP_MEASURES, ROLLUP_YEARS, province_scores
 from indikit.plans.statistics import area_per_thousand
+from indikit.sinks.versions import append_version, latest_rows
 from indikit.sources.stat_pages import PAGE_SCHEMA
 
 FORM_ENTRIES_SCHEMA = (
@@ -45,15 +47,6 @@ PROJECTS_SCHEMA = (
 SCORES_SCHEMA = "bu_code string, jaar int, lbm double, won double, fys double, soc double, onv double, vrz double"
 
 
-def _replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 def _file_stream(spark: SparkSession, schema: str, input_dir: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(input_dir)
 
@@ -75,19 +68,23 @@ def run_form_indicator_stream(
 ) -> StreamingQuery:
     """Keep first form values per file, code and month current as export files arrive.
 
-    Each input file holds all rows of one or more whole source files. Output is parquet
-    partitioned by ``source_file``; the data-steward column is dropped before writing.
+    Each input file holds all rows of one or more whole source files. Output is a
+    versioned table keyed by ``source_file``; the data-steward column is dropped before
+    writing.
     """
 
-    def batch(df: DataFrame, _batch_id: int) -> None:
+    def batch(df: DataFrame, batch_id: int) -> None:
         rows = df.drop(STEWARD_COLUMN)
-        _replace_partitions(form_indicators(rows), output_dir, "source_file")
+        append_version(form_indicators(rows), output_dir, batch_id, ["source_file"])
 
     return _run(_file_stream(spark, FORM_ENTRIES_SCHEMA, input_dir, files_per_batch), checkpoint_dir, batch, wait)
 
 
 def read_form_indicator_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select("source_file", "geolevel", "geoitem", "period", "indicator_nr", "value")
+    """Current form values: each source file's rows from the latest batch that held it."""
+    return latest_rows(spark, output_dir, ["source_file"]).select(
+        "source_file", "geolevel", "geoitem", "period", "indicator_nr", "value"
+    )
 
 
 def run_project_deliveries(
@@ -99,22 +96,23 @@ def run_project_deliveries(
     files_per_batch: int = 1,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Recompute construction KPIs per delivered projects file, replacing its period's rows.
+    """Recompute construction KPIs per delivered projects file; its period's rows replace earlier ones.
 
     Processed deliveries are recorded by the stream checkpoint and in
-    ``<output_dir>/_deliveries`` (one partition per source file).
+    ``<output_dir>/_deliveries`` (source files per batch).
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _replace_partitions(construction_kpis(df, source_files), output_dir, "period")
-        delivered = df.select("source_file").distinct().withColumn("batch_id", F.lit(batch_id))
-        _replace_partitions(delivered, f"{output_dir.rstrip('/')}/_deliveries", "source_file")
+        append_version(construction_kpis(df, source_files), output_dir, batch_id, ["period"])
+        delivered = df.select("source_file").distinct()
+        append_version(delivered, f"{output_dir.rstrip('/')}/_deliveries", batch_id)
 
     return _run(_file_stream(spark, PROJECTS_SCHEMA, input_dir, files_per_batch), checkpoint_dir, batch, wait)
 
 
 def read_kpi_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select(
+    """Current construction KPIs: each period's rows from the latest batch that held it."""
+    return latest_rows(spark, output_dir, ["period"]).select(
         "indicator", "geoitem", "geolevel", F.col("period").cast("int").alias("period"), "value"
     )
 
@@ -137,8 +135,8 @@ def run_score_years(
     Score rows are corrected and matched to the province's neighbourhoods as they
     stream in (joins with the static dimension tables), then averaged per COROP region
     and year by a streaming aggregation whose state holds each group's sum and count.
-    A year can be spread over several files and batches. Output: the indicator rows of
-    ``liveability_rollup``, rewritten whole after each batch.
+    A year can be spread over several files and batches. Each batch appends the groups
+    it changed; ``read_score_means_output`` gives the rows of ``liveability_rollup``.
     """
     scores = _file_stream(spark, SCORES_SCHEMA, input_dir, files_per_batch)
     members = province_scores(scores, code_fixes, nbhd_regions, province).filter(F.col("jaar").isin(list(years)))
@@ -146,16 +144,17 @@ def run_score_years(
         *[F.avg(col).alias(ind) for ind, col in ROLLUP_MEASURES.items()]
     )
 
-    def batch(df: DataFrame, _batch_id: int) -> None:
+    def batch(df: DataFrame, batch_id: int) -> None:
         long = df.unpivot(["corop_naam", "jaar"], list(ROLLUP_MEASURES), "indicator", "value")
         coded = name_to_code(long, F.col("corop_naam"), region_codes, "geoitem")
-        coded.select(
-            "indicator", "geoitem", F.lit("corop_id").alias("geolevel"),
+        rows = coded.select(
+            "indicator", "corop_naam", "geoitem", F.lit("corop_id").alias("geolevel"),
             F.col("jaar").cast("int").alias("period"), F.col("value").cast("double").alias("value"),
-        ).write.mode("overwrite").parquet(output_dir)
+        )
+        append_version(rows, output_dir, batch_id)
 
     query = (
-        means.writeStream.outputMode("complete")
+        means.writeStream.outputMode("update")
         .foreachBatch(batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -166,6 +165,13 @@ def run_score_years(
     return query
 
 
+def read_score_means_output(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current means: every region, year and indicator from the latest batch that changed it."""
+    return latest_rows(spark, output_dir, ["indicator", "corop_naam", "period"]).select(
+        "indicator", "geoitem", "geolevel", "period", "value"
+    )
+
+
 def run_area_stream(
     spark: SparkSession,
     pages_dir: str,

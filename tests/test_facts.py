@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from indikit.plans import facts as fc
 from indikit.plans.shortage import housing_shortage_series
 from indikit.session import read_table, scratch_dir
-from indikit.sinks.publish import publish_indicators
+from indikit.sinks.publish import PublishedFileExistsError, publish_indicators
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -84,9 +84,16 @@ def test_publish_bytes(spark):
         assert f.read() == "geoitem;geolevel;period;dim_tevredenheid_1;mo_11b\npv31;prov_code;2021;happy;-15\n"
     with open(os.path.join(local, "r_1.csv"), encoding="utf-8") as f:
         assert f.read() == 'geoitem;geolevel;period;r_1\npv31;prov_id;m6y2025;"x""y;z"\n'
-    # Publishing again overwrites the files.
-    publish_indicators(facts.filter("indicator = 'x_1' and geoitem = 'cr02'"), out).collect()
+    # Publishing into the same folder again is refused and changes nothing there.
+    with pytest.raises(PublishedFileExistsError):
+        publish_indicators(facts.filter("indicator = 'x_1' and geoitem = 'cr02'"), out)
+    assert sorted(f for f in os.listdir(local) if not f.startswith(".")) == ["mo_11b.csv", "r_1.csv", "x_1.csv"]
     with open(os.path.join(local, "x_1.csv"), encoding="utf-8") as f:
+        assert f.read().count("\n") == 4
+    # A new folder takes the new run.
+    again = scratch_dir(spark, "publish-test")
+    publish_indicators(facts.filter("indicator = 'x_1' and geoitem = 'cr02'"), again).collect()
+    with open(os.path.join(again.removeprefix("file:"), "x_1.csv"), encoding="utf-8") as f:
         assert f.read() == "geoitem;geolevel;period;x_1\ncr02;corop_id;2024;3,0\n"
 
 
@@ -104,10 +111,13 @@ def test_replace_indicators(spark):
     path = scratch_dir(spark, "merge-test")
     local = path.removeprefix("file:")
     fc.write_fact_table(stored, path)
-    before = sorted(os.listdir(os.path.join(local, "indicator=b")))
+    first = os.path.join(local, "version=0")
+    before = {d: sorted(os.listdir(os.path.join(first, d))) for d in ("indicator=a", "indicator=b")}
     fc.merge_into_fact_table(batch, path)
     fc.merge_into_fact_table(batch, path)
-    assert sorted(os.listdir(os.path.join(local, "indicator=b"))) == before
+    # Earlier files are kept as they were, the replaced indicator's included.
+    assert {d: sorted(os.listdir(os.path.join(first, d))) for d in before} == before
+    assert sorted(d for d in os.listdir(local) if d.startswith("version=")) == ["version=0", "version=1", "version=2"]
     assert_same_rows(fc.read_fact_table(spark, path).collect(), expected)
 
 
