@@ -107,18 +107,6 @@ def steward_column_audit(forms: DataFrame) -> DataFrame:
     )
 
 
-def warn_steward_files(audit: DataFrame, limit: int = 1000) -> list[str]:
-    """Warn once per file of a steward audit and return the file names (at most ``limit``).
-
-    Publishing must be blocked for these files; the list holds one name per file, not
-    form rows.
-    """
-    names = [r.source_file for r in audit.select("source_file").limit(limit).collect()]
-    for name in names:
-        warnings.warn(f"{name}: carries data-steward personal data", SensitiveColumnWarning, stacklevel=2)
-    return names
-
-
 # --- entries over a folder of named parquet tables -------------------------------
 
 
