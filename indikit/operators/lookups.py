@@ -102,6 +102,27 @@ def attach_parents(
     return df.join(p, df[code_col] == p["_parent_code"], "left").drop("_parent_code")
 
 
+def corrected_parents(corrections: DataFrame, parents: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Code as found in fact rows (upper-cased) -> its corrected code and that code's parents.
+
+    Output ``_key``, ``_code`` and ``columns``, one row per key: every corrected
+    ``from_code`` with the parent columns of its ``to_code`` (nulls when the target has
+    no parent row), and every code of ``parents`` that no correction rewrites, with its
+    own parent columns. ``parents`` has one row per ``bu_code``. Fact rows then need one
+    join on the upper-cased code instead of one for the correction and another for the
+    parents, so they are shuffled at most once even when neither table can be
+    broadcast; the two dimension tables are joined with each other instead.
+    """
+    p = parents.select(F.col("bu_code").alias("_target"), *columns)
+    fixed = corrections.join(p, corrections["to_code"] == p["_target"], "left").select(
+        F.col("from_code").alias("_key"), F.col("to_code").alias("_code"), *columns
+    )
+    kept = parents.join(corrections, parents["bu_code"] == corrections["from_code"], "left_anti").select(
+        F.col("bu_code").alias("_key"), F.col("bu_code").alias("_code"), *columns
+    )
+    return fixed.unionByName(kept)
+
+
 def region_code_for_name(
     region_codes: DataFrame, level: str | None = None
 ) -> DataFrame:

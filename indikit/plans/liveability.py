@@ -5,9 +5,12 @@ jobs here upper-case it, apply one hop of code corrections, attach the neighbour
 current municipality, COROP region and province from the hierarchy workbook, and
 average the scores per region and year.
 
-The plan shuffles the score facts once, in the final aggregation, after map-side
-partial averaging; the year filter reaches the parquet scan, and the dimension tables
-are deduplicated before they are joined.
+The code corrections and the hierarchy are first composed into one lookup (old or
+current code -> corrected code and parents), so the score facts take part in a single
+join: a broadcast while the lookup is small, and otherwise one shuffle of the facts,
+never one per dimension table. Means are averaged partially on the map side before
+the final aggregation; the year filter reaches the parquet scan, and the dimension
+tables are deduplicated before they are joined.
 """
 
 from __future__ import annotations
@@ -17,11 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indikit.functions.text import upper_code
 from indikit.operators.checks import require_columns, require_non_empty
 from indikit.operators.graph import resolve_chains
 from indikit.operators.lookups import (
-    attach_parents,
     correct_codes,
+    corrected_parents,
     correction_map,
     current_neighbourhoods,
     name_to_code,
@@ -55,11 +59,21 @@ def corrected_scores(
 def scores_with_parents(
     scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, corrections: DataFrame | None = None
 ) -> DataFrame:
-    """Corrected score rows with gm_code, corop_naam and prov_code of the current neighbourhood row."""
-    fixed = corrected_scores(scores, code_fixes, corrections)
-    parents = current_neighbourhoods(nbhd_regions)
-    out = attach_parents(fixed, parents, "bu_code", ["gm_code", "corop_naam", "prov_code"])
-    return out.select("bu_code", "jaar", "lbm", "fys", "vrz", "gm_code", "corop_naam", "prov_code")
+    """Corrected score rows with gm_code, corop_naam and prov_code of the current neighbourhood row.
+
+    One left join of the score rows with the composed correction-and-parent lookup; a
+    code without a parent row keeps its corrected code and gets null parents.
+    """
+    require_columns(scores, ["bu_code", "jaar"], "scores")
+    if corrections is None:
+        corrections = correction_map(code_fixes)
+    columns = ["gm_code", "corop_naam", "prov_code"]
+    lookup = corrected_parents(corrections, current_neighbourhoods(nbhd_regions), columns)
+    key = upper_code("bu_code")
+    joined = scores.join(lookup, key == lookup["_key"], "left")
+    return joined.select(
+        F.coalesce(F.col("_code"), key).alias("bu_code"), "jaar", "lbm", "fys", "vrz", *columns
+    )
 
 
 def chain_corrections(code_fixes: DataFrame) -> DataFrame:
@@ -87,9 +101,10 @@ def province_scores(
     """
     if corrections is None:
         corrections = correction_map(code_fixes)
-    fixed = correct_codes(scores, corrections, "bu_code")
     members = province_neighbourhoods(nbhd_regions, province).select("bu_code", "corop_naam")
-    return fixed.join(members, "bu_code", "inner")
+    lookup = corrected_parents(corrections, members, ["corop_naam"]).filter(F.col("corop_naam").isNotNull())
+    joined = scores.join(lookup, upper_code("bu_code") == lookup["_key"], "inner")
+    return joined.withColumn("bu_code", F.col("_code")).drop("_key", "_code")
 
 
 def liveability_rollup(
