@@ -263,11 +263,9 @@ def score_drop_reasons(
     years: Sequence[int] = ROLLUP_YEARS,
 ) -> DataFrame:
     """Account for every score row of the rollup: kept, not in the province, or year not selected."""
-    fixed = correct_codes(scores.select("bu_code", "jaar"), correction_map(code_fixes), "bu_code")
-    members = province_neighbourhoods(nbhd_regions, province).select(
-        "bu_code", F.lit(True).alias("_member")
-    )
-    tagged = fixed.join(members, "bu_code", "left")
+    members = province_neighbourhoods(nbhd_regions, province).select("bu_code", F.lit(True).alias("_member"))
+    lookup = corrected_parents(correction_map(code_fixes), members, ["_member"])
+    tagged = scores.select("bu_code", "jaar").join(lookup, upper_code("bu_code") == lookup["_key"], "left")
     reason = (
         F.when(F.col("_member").isNull(), F.lit("not_in_province"))
         .when(~F.col("jaar").isin(list(years)), F.lit("year_not_selected"))
