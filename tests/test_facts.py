@@ -7,6 +7,8 @@ import os
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from indikit.plans import facts as fc
@@ -156,3 +158,14 @@ def test_catalog_files_round_trip(spark, sf01):
         assert sorted(got, key=repr) == sorted(want, key=repr), indicator
         order = [(g, p) for g, _, p, _, _ in got]
         assert order == sorted(order), f"{indicator}: rows not ordered by region and period"
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=300))
+def test_rendered_numbers_read_back_exactly(spark, values):
+    from indikit.functions.numbers import decimal_comma_text
+
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for r in df.select("v", decimal_comma_text("v").alias("t")).collect():
+        assert "e" not in r.t.lower() and r.t.count(",") == 1 and "." not in r.t
+        assert float(r.t.replace(",", ".")) == r.v
