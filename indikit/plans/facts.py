@@ -142,7 +142,8 @@ def merge_into_fact_table(batch: DataFrame, path: str) -> None:
     The batch is appended as a new version partitioned by indicator, so only the
     batch's indicators are written; readers take each indicator from its latest
     version, and the files of earlier versions stay as they were. The result is
-    ``replace_indicators(stored, batch)``.
+    ``replace_indicators(stored, batch)``. Merges into one table run one at a time: the
+    new version number is one more than the highest stored.
     """
     spark = batch.sparkSession
     append_version(batch.select(*FACT_COLUMNS), path, next_version(spark, path), ["indicator"])
