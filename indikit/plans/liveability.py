@@ -368,10 +368,11 @@ LIVEABILITY_ROLLUP_SQL = f"""
 with {_SCORE_CTES},
 kept as (select * from with_parents where prov_code = 'pv31' and jaar in (2014, 2018, 2020, 2022, 2024)),
 means as (select corop_naam, jaar, avg(lbm) as lbm, avg(fys) as fys, avg(vrz) as vrz from kept group by 1, 2)
-select ind.indicator, c.code as geoitem, 'corop_id' as geolevel, cast(m.jaar as integer) as period,
-       case ind.indicator when 'mo_10a' then m.lbm when 'd_39a' then m.fys else m.vrz end as value
-from means m cross join (values ('mo_10a'), ('d_39a'), ('d_39aa')) ind(indicator)
-left join region_codes c on c.name = m.corop_naam
+select l.indicator, c.code as geoitem, 'corop_id' as geolevel, cast(l.jaar as integer) as period, l.value
+from (select 'mo_10a' as indicator, corop_naam, jaar, lbm as value from means
+      union all select 'd_39a', corop_naam, jaar, fys from means
+      union all select 'd_39aa', corop_naam, jaar, vrz from means) l
+left join region_codes c on c.name = l.corop_naam
 """
 
 # The rollup with the one-hop correction table replaced by the end of each chain.
