@@ -26,11 +26,12 @@ BROADCAST_MAX_ROWS = 100_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast once its row count is checked to be at most ``max_rows``.
 
-    The check reads at most ``max_rows + 1`` rows of a static table (a small job). A
-    larger table is returned without the hint, so the planner picks a shuffle join
-    and AQE may still broadcast it when runtime sizes allow.
+    The check asks whether any row lies beyond the first ``max_rows`` of a static table:
+    one small job that stops after ``max_rows + 1`` rows and reads no columns. A larger
+    table is returned without the hint, so the planner picks a shuffle join and AQE may
+    still broadcast it when runtime sizes allow.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.offset(max_rows).isEmpty():
         return F.broadcast(df)
     return df
 

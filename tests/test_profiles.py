@@ -1,7 +1,9 @@
-"""Repeated-row and null profiles against counts taken in Python."""
+"""Repeated-row and null profiles against counts taken in Python, and the size check before broadcasts."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -60,3 +62,19 @@ def test_null_profile(spark):
     assert got["a"].n_rows == 2 and got["a"].null_b == 2 and got["a"].null_x == 0
     assert got[None].n_rows == 1 and got[None].null_b == 0
     assert got["u"].null_x == 3
+
+
+def test_bounded_broadcast_checks_size(spark):
+    from indikit.operators.lookups import bounded_broadcast
+
+    small = spark.range(10)
+    assert "strategy=broadcast" in _plan(spark.range(1000).join(bounded_broadcast(small, 10), "id"))
+    big = spark.range(11)
+    assert "strategy=broadcast" not in _plan(spark.range(1000).join(bounded_broadcast(big, 10), "id"))
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(extended=True)
+    return out.getvalue()
