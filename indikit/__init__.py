@@ -11,7 +11,7 @@ Subpackages:
 - ``operators``: DataFrame -> DataFrame building blocks (lookups, reshaping, checks,
   graph walks over code corrections and the region hierarchy, profiles).
 - ``sources``: readers for form CSV exports, score CSV files, workbooks and JSON pages.
-- ``sinks``: the locale CSV publisher.
+- ``sinks``: the locale CSV publisher and append-only versioned tables.
 - ``plans``: the indicator jobs, each a function of DataFrames plus a thin
   ``*_from_tables(spark, tables_dir)`` entry that reads the named parquet tables.
 - ``streaming``: incremental and streaming variants that survive restarts.
