@@ -123,3 +123,33 @@ def test_window_check_finds_unpartitioned_window(spark):
     partitioned = F.row_number().over(Window.partitionBy("id").orderBy("id"))
     assert unpartitioned_windows(plan_of(spark.range(10).withColumn("r", ordered)))
     assert not unpartitioned_windows(plan_of(spark.range(10).withColumn("r", partitioned)))
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_results_without_broadcasts(spark, odd_dir, name, monkeypatch):
+    """With every table over its broadcast bound and no automatic broadcasts, joins shuffle instead."""
+    import indikit.operators.graph as graph_mod
+    import indikit.operators.lookups as lookups_mod
+
+    job, tables = JOBS[name]
+    inputs = [read_table(spark, odd_dir, t) for t in tables]
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", SensitiveColumnWarning)
+        plain = job(*inputs).collect()
+        for module in (lookups_mod, graph_mod, construction, regions, shortage, statistics, survey):
+            monkeypatch.setattr(module, "bounded_broadcast", lambda df, max_rows=0: df, raising=False)
+        conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+        before = {k: spark.conf.get(k) for k in conf}
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        try:
+            shuffled = job(*inputs)
+            out = io.StringIO()
+            with contextlib.redirect_stdout(out):
+                shuffled.explain()
+            assert "BroadcastHashJoin" not in out.getvalue()
+            rows = shuffled.collect()
+        finally:
+            for k, v in before.items():
+                spark.conf.set(k, v)
+    assert_same_rows(rows, plain)
