@@ -11,8 +11,8 @@ import pytest
 from indikit.operators.profiles import null_profile, repeated_rows
 
 SCHEMA = "a string, b string, x double, n bigint"
-# Rows that share a hash only through where their nulls sit, copies, signed zeros, and
-# a row repeated many times (a hot group).
+# Invented rows: values that differ only in where their nulls sit, copies, signed zeros,
+# and a row repeated many times (a hot group).
 ODD_ROWS = [
     (None, "a", 1.0, 1), ("a", None, 1.0, 1), ("a", None, 1.0, 1),
     ("k", "k", 0.0, 2), ("k", "k", -0.0, 2),
