@@ -107,19 +107,32 @@ def year_grid_to_long(
         & F.col("row_no").between(0, n_rows - 1)
         & F.col("col_no").between(0, n_cols - 1)
     )
-    header_num = to_double("value")
-    years = block.filter(
-        (F.col("row_no") == 0) & (F.col("col_no") >= 1) & (header_num == F.floor(header_num))
-    ).select("source_file", "col_no", header_num.cast("int").alias("year"))
-    categories = block.filter((F.col("row_no") >= 1) & (F.col("col_no") == 0)).select(
-        "source_file", "row_no", F.col("value").alias("category")
+    # One scan and one shuffle: each file's block (at most n_rows x n_cols cells of one
+    # sheet) becomes a map from "row:col" to the cell text; collect_set combines on the
+    # map side, so copies of a cell never grow a group.
+    position = F.concat_ws(":", F.col("row_no").cast("string"), F.col("col_no").cast("string"))
+    grids = block.groupBy("source_file").agg(
+        F.map_from_entries(F.collect_set(F.struct(position.alias("k"), F.col("value").alias("v")))).alias("_cells")
     )
-    body = block.filter((F.col("row_no") >= 1) & (F.col("col_no") >= 1)).select(
-        "source_file", "row_no", "col_no", F.col("value").alias("cell")
-    )
-    grid = categories.join(years, "source_file").join(body, ["source_file", "row_no", "col_no"], "left")
-    value = to_double("cell") * F.lit(scale)
-    out = grid.select("source_file", "row_no", "category", "year", value.alias("value"))
+
+    def at(row: Column, col: Column) -> Column:
+        return F.col("_cells")[F.concat_ws(":", row.cast("string"), col.cast("string"))]
+
+    spots = grids.select(
+        "source_file", "_cells",
+        F.explode(F.sequence(F.lit(1), F.lit(n_rows - 1))).alias("row_no"),
+    ).select("*", F.explode(F.sequence(F.lit(1), F.lit(n_cols - 1))).alias("_col"))
+    header_num = to_double(at(F.lit(0), F.col("_col")))
+    value = to_double(at(F.col("row_no"), F.col("_col"))) * F.lit(scale)
+    out = spots.select(
+        "source_file",
+        F.col("row_no").cast("int").alias("row_no"),
+        at(F.col("row_no"), F.lit(0)).alias("category"),
+        F.when(header_num == F.floor(header_num), header_num.cast("int")).alias("year"),
+        value.alias("value"),
+        # A category cell that is present counts, even when its text is null.
+        F.map_contains_key("_cells", F.concat_ws(":", F.col("row_no").cast("string"), F.lit("0"))).alias("_row"),
+    ).filter(F.col("_row") & F.col("year").isNotNull()).drop("_row")
     return out.filter(~F.col("category").eqNullSafe(F.col("value").cast("string")))
 
 
