@@ -22,7 +22,7 @@ ENDINGS = 4096
 #: Labelled documents whose words are counted at most, those of smallest hash.
 LABELLED = 20_000
 #: Words that count in full towards a document's domain; more of them make it no surer.
-SURE = 40
+SURE = 15
 
 
 def _numbers(values: np.ndarray) -> Column:
@@ -64,40 +64,45 @@ def with_posteriors(docs: DataFrame, labels: DataFrame, domains: dict[str, str]
     return out.drop("_endings", "_logs", "_parts", "_all", *(f"_sum{k}" for k in range(len(domains))))
 
 
-def fit_rates(members: DataFrame, targets: list[float], max_rate: float | None = None, rounds: int = 30) -> Column:
-    """Rates from 0 (to ``max_rate``) for which the expected tokens of each domain come nearest to ``targets`` of all.
+def fit_rates(members: DataFrame, targets: list[float], lowest: Column, highest: Column, rounds: int = 12) -> Column:
+    """Rates between these bounds for which the expected tokens of each domain come nearest to ``targets`` of all.
 
     ``members`` has ``n_tokens`` and ``membership``. Starting from 1, each round moves every rate
     against the gradient, scaled by how the domains overlap, and back into its bounds.
     """
     n, rate = len(targets), F.lit(1.0)
     part = [F.col("membership")[k] for k in range(n)]
-    totals = wanted = None
+    before = np.full(n, np.inf)
     for _ in range(rounds):
-        free = F.when((rate > 0) & (rate < (max_rate or float("inf"))) | (rate == 1.0), F.col("n_tokens")).otherwise(0)
+        free = F.when((lowest < highest) & ((rate > lowest) & (rate < highest) | (rate == 1.0)), F.col("n_tokens")).otherwise(0)
         sums = [F.sum(F.col("n_tokens") * x * rate) for x in part] + [F.sum(free * a * b) for a in part for b in part] + [F.sum("n_tokens")]
         found = np.array([x or 0.0 for x in members.agg(*(x.alias(f"s{k}") for k, x in enumerate(sums))).first()], float)
         if not found[-1]:
             return F.lit(1.0)
         totals, overlap, wanted = found[:n], found[n:-1].reshape(n, n), np.array(targets) / sum(targets) * found[-1]
-        if np.abs(wanted - totals).max() < 1e-6 * found[-1]:
-            break
+        if min(np.abs(wanted - totals).max(), np.abs(before - totals).max()) < 1e-6 * found[-1]:
+            break  # the targets are met, or bounds keep the rates from coming nearer
+        before = totals
         step = np.linalg.solve(overlap + np.eye(n) * 1e-3 * found[-1], wanted - totals)
-        rate = F.greatest(F.lit(0.0), rate + sum((x * float(s) for x, s in zip(part, step, strict=True)), F.lit(0.0)))
-        rate = F.least(rate, F.lit(max_rate)) if max_rate else rate
+        rate = F.least(highest, F.greatest(lowest, rate + sum((x * float(s) for x, s in zip(part, step, strict=True)), F.lit(0.0))))
     return rate
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, domains: dict[str, str] = DOMAINS, max_rate: float | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, domains: dict[str, str] = DOMAINS, once: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document ``n_tokens``, the ``membership`` in each domain by name, and ``rate``, how often to take it.
 
+    With ``once``, the name of a domain, documents that belong to it more than to all others together
+    are taken exactly once, and no document more than once: the others are thinned out around them.
     One row per row of ``docs``. Null and empty texts have no tokens and the domains' prior
     probabilities. Without any labels all domains are equally likely. Rows with equal or null ids
     are rated each for itself.
     """
     checkpoint_root(docs.sparkSession)
     members = with_posteriors(docs.select(id_col, text_col), labels, domains, id_col, text_col).drop(text_col).checkpoint()
-    rate = fit_rates(members, [targets[x] for x in domains], max_rate)
+    bounds = F.lit(0.0), F.lit(float("inf"))
+    if once:
+        bounds = F.when(F.col("membership")[list(domains).index(once)] > 0.5, 1.0).otherwise(0.0), F.lit(1.0)
+    rate = fit_rates(members, [targets[x] for x in domains], *bounds)
     named = F.create_map(*(y for k, x in enumerate(domains) for y in (F.lit(x), F.col("membership")[k])))
     return members.select(id_col, "n_tokens", named.alias("membership"), rate.alias("rate"))
 

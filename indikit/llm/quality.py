@@ -47,7 +47,7 @@ class QualityModel:
     """Scores texts from 0 to 1; higher where label 1 is likelier."""
 
     def __init__(self, texts: list[str], labels: np.ndarray, seed: int = 0) -> None:
-        split = [x.split() for x in texts]
+        labels, split = np.asarray(labels, np.float64), [x.split() for x in texts]
         words, shapes = Counter(), Counter()
         for x in split:
             words.update(x)

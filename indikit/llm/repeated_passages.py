@@ -43,7 +43,7 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BL
     counts = [max(1, -(-(sizes.get(k) or 0) // block_bytes)) for k in range(_CELLS)]
     firsts = np.concatenate([[0], np.cumsum(counts)[:-1]]).tolist()
     at = lambda values: F.element_at(F.expr(f"array({','.join(map(str, values))})"), cell + 1)
-    inside = F.floor((offset - cell * F.lit(width)) * at(counts) / width).cast("long")
+    inside = F.floor((offset - cell * F.lit(width).cast("long")) * at(counts) / width).cast("long")
     return docs.withColumn("block", F.coalesce(at(firsts) + inside, F.lit(-1)).cast("long"))
 
 
