@@ -35,11 +35,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains that have more than their share of tokens; no document is taken twice.
-
-    Prose is asked for beyond what there is, so its documents have a rate of 1 and all stay.
-    """
-    rates = mixing.mix(docs.filter("doc_id is not null"), read_table(spark, sf_dir, "labels"), {"prose": 0.98, "junk": 0.01, "toxic": 0.01}, max_rate=1.0)
+    """Thin out the domains that have more than their share of tokens; documents of mostly clean prose all stay."""
+    rates = mixing.mix(docs.filter("doc_id is not null"), read_table(spark, sf_dir, "labels"), {"prose": 0.98, "junk": 0.01, "toxic": 0.01}, once="prose")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     left_out = rates.filter(F.col("rate") <= chance).select("doc_id").distinct()
     return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
