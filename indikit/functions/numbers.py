@@ -17,8 +17,14 @@ from pyspark.sql.types import StringType
 
 
 def to_double(c: Column | str) -> Column:
-    """Text or number to double; non-numeric text gives null."""
-    return _col(c).try_cast("double")
+    """Text or number to double; text that is no plain decimal number (``12d``, ``NaN``) gives null."""
+    c = _col(c)
+    return F.when(is_number(c), c.try_cast("double"))
+
+
+def is_number(c: Column | str) -> Column:
+    """Whether text is a decimal number, with an exponent or spaces around it at most."""
+    return _col(c).cast("string").rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
 
 
 def to_int_or_zero(c: Column | str) -> Column:
@@ -32,8 +38,8 @@ def fraction_text(c: Column | str) -> Column:
     trimmed = F.trim(c)
     return F.when(
         trimmed.endswith("%"),
-        F.regexp_replace(trimmed, "%$", "").try_cast("double") / F.lit(100.0),
-    ).otherwise(c.try_cast("double"))
+        to_double(F.regexp_replace(trimmed, "%$", "")) / F.lit(100.0),
+    ).otherwise(to_double(c))
 
 
 def abs_percent(fraction: Column) -> Column:

@@ -89,7 +89,7 @@ def region_closure(region_codes: DataFrame) -> DataFrame:
         "code", F.lit(0).alias("dist"), F.col("code").alias("ancestor"), "level", F.col("parent_code").alias("next")
     )
     parts: list[DataFrame] = []
-    for _ in range(limit + 1):
+    for _ in range(limit + 2):
         frontier = frontier.checkpoint(eager=True)
         if frontier.isEmpty():
             break
@@ -105,6 +105,8 @@ def region_closure(region_codes: DataFrame) -> DataFrame:
                 F.col("_parent").alias("next"),
             )
         )
+    else:
+        raise ValueError("the region hierarchy has a cycle")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -165,10 +165,14 @@ def history_series(history: DataFrame, indicators: Sequence[str] = ("d_40a", "d_
     )
 
 
+def construction_rows(history: DataFrame, projects: DataFrame, source_files: DataFrame) -> DataFrame:
+    """History plus every file's KPIs, in no order."""
+    return history_series(history).unionByName(construction_kpis(projects, source_files))
+
+
 def construction_series(history: DataFrame, projects: DataFrame, source_files: DataFrame) -> DataFrame:
     """History plus every file's KPIs as one series, ordered by region then year (nulls last)."""
-    series = history_series(history).unionByName(construction_kpis(projects, source_files))
-    return series.orderBy(F.asc_nulls_last("geoitem"), F.asc_nulls_last("period"))
+    return construction_rows(history, projects, source_files).orderBy(F.asc_nulls_last("geoitem"), F.asc_nulls_last("period"))
 
 
 def approx_distinct_plans(projects: DataFrame, lg_k: int = 16) -> DataFrame:
@@ -185,15 +189,14 @@ def approx_distinct_plans(projects: DataFrame, lg_k: int = 16) -> DataFrame:
 def project_row_checks(projects: DataFrame, region_codes: DataFrame) -> DataFrame:
     """Per project file: rows, unmapped COROP names, null counts and repeated rows.
 
-    Repeated rows are counted through distinct plan ids: rows with the same plan id are
-    copies, so only ``(source_file, plan_id)`` pairs are shuffled, not whole rows with
-    their free text.
+    A row is repeated if it equals an earlier one in every column. Equal rows are counted
+    before the shuffle, so each task sends a row once.
     """
     corops = bounded_broadcast(
         region_codes.filter(F.col("level") == "corop").select(F.col("name").alias("_corop_name")).distinct()
     )
     flagged = projects.join(corops, projects["corop"] == corops["_corop_name"], "left")
-    per_plan = flagged.groupBy("source_file", "plan_id").agg(
+    per_plan = flagged.groupBy(*projects.columns).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_corop_name").isNull()).alias("unmapped"),
         F.count_if(F.col("aantal_toevoegingen").isNull()).alias("null_added"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from indikit.functions.numbers import decimal_comma_text, one_decimal_comma
 from indikit.operators.checks import SensitiveColumnWarning
 from indikit.operators.profiles import repeated_rows_report
-from indikit.plans.construction import construction_series
+from indikit.plans.construction import construction_rows
 from indikit.plans.forms import form_indicators
 from indikit.plans.liveability import liveability_rollup
 from indikit.plans.shortage import housing_shortage_series
@@ -77,7 +77,7 @@ def fact_parts(
     live = liveability_rollup(scores, code_fixes, nbhd_regions, region_codes)
     survey = survey_satisfaction_shares(survey_answers, region_codes)
     area = area_per_thousand(stat_records, region_codes)
-    series = construction_series(history, projects, source_files)
+    series = construction_rows(history, projects, source_files)
     with warnings.catch_warnings():
         warnings.simplefilter("ignore", SensitiveColumnWarning)
         forms = form_indicators(form_entries)
@@ -169,18 +169,12 @@ DUPLICATE_CHECK_TABLES = {
     "nbhd_regions": ("sheet_row",),
     "code_fixes": ("sheet_row",),
 }
-# Tables whose rows, when equal on these columns, are copies of each other: the plan id
-# of a project row, the file and data line of a form row. Both carry long free text.
-COPY_KEYS = {
-    "projects": ("plan_id",),
-    "form_entries": ("source_file", "line_no"),
-}
 
 
 def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, distinct rows and repeated rows for each raw input table."""
     tables = {name: read_table(spark, tables_dir, name) for name in DUPLICATE_CHECK_TABLES}
-    return repeated_rows_report(tables, DUPLICATE_CHECK_TABLES, COPY_KEYS)
+    return repeated_rows_report(tables, DUPLICATE_CHECK_TABLES)
 
 
 # --- entries over a folder of named parquet tables -------------------------------

@@ -32,7 +32,7 @@ def label_codes(df: DataFrame, region_codes: DataFrame, label_col: str = "regio"
     """
     label = F.col(label_col)
     prefix = f"{province_name}: "
-    lookup_name = F.when(label.startswith(prefix), F.substring(label, len(prefix) + 1, 1 << 20)).otherwise(label)
+    lookup_name = F.when(label.startswith(prefix), F.substr(label, F.lit(len(prefix) + 1))).otherwise(label)
     codes = bounded_broadcast(region_codes.select(F.col("name").alias("_lookup"), F.col("code").alias("_code")))
     joined = df.withColumn("_lookup_name", lookup_name).join(codes, F.col("_lookup_name") == F.col("_lookup"), "left")
     geoitem = F.when(label == NATIONAL_LABEL, F.lit("nl00")).otherwise(F.col("_code"))
