@@ -80,7 +80,7 @@ def fit_rates(members: DataFrame, targets: list[float], lowest: Column, highest:
         if not found[-1]:
             return F.lit(1.0)
         totals, overlap, wanted = found[:n], found[n:-1].reshape(n, n), np.array(targets) / sum(targets) * found[-1]
-        if min(np.abs(wanted - totals).max(), np.abs(before - totals).max()) < 1e-6 * found[-1]:
+        if np.abs(wanted - totals).max() < 1e-6 * found[-1] or np.abs(before - totals).max() < 1e-3 * found[-1]:
             break  # the targets are met, or bounds keep the rates from coming nearer
         before = totals
         step = np.linalg.solve(overlap + np.eye(n) * 1e-3 * found[-1], wanted - totals)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from indikit.session import read_table
 
 #: Labelled documents the model is fitted on at most: those of smallest hash.
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 4_000
 VOCABULARY = 20_000
 SIZE = 48
 _RUNS = re.compile(r"[A-Z]+|[^\W\d_A-Z]+|\d+|([^\w\s])\1*")
@@ -47,16 +47,16 @@ class QualityModel:
     """Scores texts from 0 to 1; higher where label 1 is likelier."""
 
     def __init__(self, texts: list[str], labels: np.ndarray, seed: int = 0) -> None:
-        labels, split = np.asarray(labels, np.float64), [x.split() for x in texts]
-        words, shapes = Counter(), Counter()
-        for x in split:
-            words.update(x)
+        labels, words, shapes = np.asarray(labels, np.float64), Counter(), Counter()
+        for x in texts:  # split anew in each pass: all words at once would take ten times the texts' memory
+            words.update(x.split())
         for word, n in words.items():
             shapes[word_shape(word)] += n
         known = [x for x, n in words.most_common(VOCABULARY) if n >= 5] + [x for x, _ in shapes.most_common(VOCABULARY // 4)]
         self.number = {x: k for k, x in enumerate(known)}
         self.vectors = np.zeros((len(known) + 1, SIZE), np.float32)  # the last is that of words without any
-        self._learn_vectors(split, np.stack([*map(_random_vector, known), np.zeros(SIZE, np.float32)]))
+        del words, shapes
+        self._learn_vectors(texts, np.stack([*map(_random_vector, known), np.zeros(SIZE, np.float32)]))
         inputs = np.stack([self.pooled(x) for x in texts])
         self.centre, self.scale = inputs.mean(0), inputs.std(0) + 1e-3
         rng = np.random.default_rng(seed)
@@ -73,10 +73,10 @@ class QualityModel:
         get = self.number.get
         return [k if (k := get(x)) is not None else get(word_shape(x), len(self.number)) for x in words]
 
-    def _learn_vectors(self, split: list[list[str]], fixed: np.ndarray) -> None:
+    def _learn_vectors(self, texts: list[str], fixed: np.ndarray) -> None:
         shape_of = np.array([self.number.get(word_shape(x), len(self.number)) for x in self.number] + [len(self.number)])
-        for words in split:
-            ids = np.array(self._ids(words), np.int64)
+        for text in texts:
+            ids = np.array(self._ids(text.split()), np.int64)
             around = np.zeros((len(ids), SIZE), np.float32)
             for step in (1, 2):
                 around[step:] += fixed[ids[:-step]]
