@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indikit.session import checkpoint_root
 
 
+def smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each row the smallest id reachable over the links between rows ``a`` and rows ``b``.
+
+    A task that reports this for its rows, instead of all its links, keeps connected what it found connected.
+    """
+    order = np.argsort(ids, kind="stable")
+    place = np.empty(len(ids), np.int64)
+    place[order] = np.arange(len(ids))
+    a, b, root = place[a], place[b], np.arange(len(ids))
+    while True:
+        least = np.minimum(root[a], root[b])
+        if (root[a] == root[b]).all():
+            return ids[order[root[place]]]
+        for ends in (root[a], root[b], a, b):
+            np.minimum.at(root, ends, least)
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the links ``a``, ``b`` (long).
 

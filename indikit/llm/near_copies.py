@@ -4,7 +4,7 @@ A document is the set of its five-word runs. Documents with equal sets form a cl
 stands for all. Bands of MinHash values bring similar documents together; their number and length are
 chosen for a target recall at the similarity asked for. Documents that meet in a band, directly or
 over others, make a candidate group, and within each group all full n-gram sets are compared. Links
-are counted where they are found, and only each document's link to the smallest one around leaves the
+are counted where they are found, and only each document's link to the smallest one it reaches leaves the
 task, so a group of thousands of near copies never becomes a table of all its pairs.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indikit.llm.blocks import in_pairs_of_blocks
-from indikit.llm.components import connected_components
+from indikit.llm.components import connected_components, smallest_reachable
 from indikit.llm.grams import batch_words, mix, window_hashes
 from indikit.session import checkpoint_root, read_table
 
@@ -108,10 +108,9 @@ def similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 
 
 def count_links(ids: np.ndarray, copies: np.ndarray, linked: np.ndarray) -> pa.Table:
-    """From a matrix of links: each row's number of linked documents, copies included, and its smallest neighbour."""
+    """From a matrix of links: each row's number of linked documents, copies included, and the smallest one it reaches."""
     np.fill_diagonal(linked, False)
-    least = np.where(linked, ids[None, :], ids[:, None]).min(1)
-    return pa.table({"id": ids, "links": linked @ copies, "least": np.minimum(least, ids)})
+    return pa.table({"id": ids, "links": linked @ copies, "least": smallest_reachable(ids, *np.nonzero(np.triu(linked)))})
 
 
 LINKS = "id long, links long, least long"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indikit.llm.blocks import in_pairs_of_blocks, whole_groups
-from indikit.llm.components import connected_components
+from indikit.llm.components import connected_components, smallest_reachable
 from indikit.llm.near_copies import LINKS
 from indikit.llm.vectors import comparable, matrix, of_usual_length
 from indikit.session import checkpoint_root, read_table
@@ -130,9 +130,7 @@ def near_vectors(rows: DataFrame, similarity: float = 0.98, id_col: str = "vec_i
             new = (side[a] != side[b]) | (table["low"].to_numpy() == table["high"].to_numpy())[a]
             a, b = _first_met(a[new], b[new], table["filters"], table["filter"].to_numpy())
             links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-            least = ids.copy()
-            np.minimum.at(least, a, ids[b])
-            np.minimum.at(least, b, ids[a])
+            least = smallest_reachable(ids, a, b)
             some = links > 0
             yield from pa.table({"id": ids[some], "links": links[some].astype(np.int64), "least": least[some]}).combine_chunks().to_batches()
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from indikit.llm import near_copies, near_vectors, repeated_passages
-from indikit.llm.components import connected_components
+from indikit.llm.components import connected_components, smallest_reachable
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,6 +57,28 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_smallest_reachable_row():
+    rng = np.random.default_rng(3)
+    for n, m in ((1, 0), (3, 2), (50, 30), (400, 380), (400, 2_000)):
+        ids = rng.permutation(n * 10)[:n]
+        a, b = rng.integers(0, n, m), rng.integers(0, n, m)
+        wanted = components_of(ids.tolist(), zip(ids[a].tolist(), ids[b].tolist(), strict=True))
+        assert smallest_reachable(ids, a, b).tolist() == [wanted[x] for x in ids.tolist()]
+    chain = rng.permutation(2_000)
+    assert not smallest_reachable(chain, np.arange(1_999), np.arange(1, 2_000)).any()
+
+
+def test_chains_of_near_copies_and_near_vectors_are_one_group(spark):
+    order = np.random.default_rng(4).permutation(40).tolist()  # neighbours on the chain have unrelated ids
+    words = [f"word{k}" for k in range(1_000)]
+    docs = spark.createDataFrame([(k, " ".join(words[at * 10 : at * 10 + 200])) for at, k in enumerate(order)], "doc_id long, text string")
+    assert {x.group_id for x in near_copies.near_copies(docs).collect()} == {0}
+    plane = np.linalg.qr(np.random.default_rng(4).normal(size=(16, 2)))[0]
+    turns = [(k, (plane @ [np.cos(at * 0.12), np.sin(at * 0.12)]).tolist(), 1) for at, k in enumerate(order[:20])]
+    rows = spark.createDataFrame(turns, "vec_id long, embedding array<double>, label int")
+    assert {x.component_id for x in near_vectors.near_vectors(rows).collect()} == {min(order[:20])}
+
+
 def test_near_copies_equal_brute_force(spark):
     rows = made_up_texts()
     sets = {k: frozenset(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) if (w := WORD.findall(x or "")) else frozenset() for k, x in rows}
