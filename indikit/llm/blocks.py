@@ -24,6 +24,13 @@ def in_pairs_of_blocks(members: DataFrame, groups: list[str], order: str, weight
     return sent.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("other", "blocks", "members")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most this many, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 50_000) -> Iterator[pa.Table]:
     """Tables of about this many rows from batches sorted by ``key``, none of which cuts a group in two."""
     held: list[pa.RecordBatch] = []

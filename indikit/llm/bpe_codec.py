@@ -22,11 +22,12 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+from indikit.llm.blocks import small_batches
 from indikit.llm.grams import text_buffers
 from indikit.session import read_table
 
-#: Chunks whose tokens a worker remembers, about 64 MB.
-CHUNKS_KEPT = 1 << 14
+#: Chunks whose tokens a task remembers, about 50 MB.
+CHUNKS_KEPT = 1 << 13
 #: A cut comes where this many upper bits of the rolling hash are 0: each 2,048 bytes on average.
 CUT_BITS = 11
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
@@ -83,7 +84,7 @@ class Codec:
     def _chunk_tokens(self, chunk: bytes) -> tuple[np.ndarray, np.ndarray, int | None, int | None]:
         """A chunk's tokens, where each ends, and the first and last word start with a token boundary."""
         tokens = self._tokens(chunk)
-        ends = np.cumsum(self.lengths[tokens])
+        ends = np.cumsum(self.lengths[tokens], dtype=np.int32 if len(chunk) < 2**31 else np.int64)
 
         def agrees(at: int) -> bool:
             k = np.searchsorted(ends, at)
@@ -153,7 +154,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(definition.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             data, rows = text_buffers(batch.column(1))
             counts, ids, texts, kept = [], [], [], []
             for start, end in zip(rows[:-1], rows[1:], strict=True):
@@ -166,6 +167,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                     kept.append(tokens.astype(np.int32))
             more = [pa.array(kept, pa.list_(pa.int32()))] if with_tokens else []
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string()), *more], names=names)
+        coder.chunk_tokens.cache_clear()  # the worker may live on; its next task has other documents
 
     names = [id_col, "n_tokens", "ids_sha256", "decoded_sha256", *["tokens"] * with_tokens]
     kind = docs.schema[id_col].dataType.simpleString()

@@ -3,7 +3,7 @@
 A word is a maximal run of bytes other than space and the control characters tab to carriage
 return, as `[^\\x20\\x09-\\x0D]+` finds them. Its hash is a polynomial over its bytes, taken from
 running sums, so the cost is a few array passes over the text. Texts are worked on in slices of
-about a megabyte, which bounds memory however long a text is.
+a quarter of a megabyte, which bounds memory however long a text is.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
@@ -77,7 +77,7 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
 
 
 def batch_words(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For runs of rows of about a megabyte: the rows, the hashes of all their words, and each row's first word.
+    """For runs of rows of about ``SLICE_BYTES``: the rows, the hashes of all their words, and each row's first word.
 
     The last array has one entry more than there are rows in the run.
     """

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indikit.llm.blocks import small_batches
 from indikit.session import read_table
 
 #: Labelled documents the model is fitted on at most: those of smallest hash.
@@ -150,7 +151,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [x or "" for x in batch.column(at).to_pylist()]
             scores = shared.value.scores(texts) if shared.value else np.full(len(texts), 0.5)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(scores >= threshold).cast(pa.int32())], names=[*batch.schema.names, "score", "predicted"])

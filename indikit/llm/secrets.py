@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from indikit.llm.blocks import small_batches
 from indikit.session import read_table
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -195,7 +196,7 @@ def mask_secrets(docs: DataFrame, formats: list[Format], text_col: str = "text",
     at = docs.columns.index(text_col)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = []
             for text in batch.column(at).to_pylist():
                 parts, done = [], 0
