@@ -11,6 +11,7 @@ and nothing stored earlier is deleted.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from indikit.operators.checks import SensitiveColumnWarning
 from indikit.operators.profiles import repeated_rows_report
 from indikit.plans.construction import construction_rows
 from indikit.plans.forms import form_indicators
-from indikit.plans.liveability import liveability_rollup
+from indikit.plans.liveability import ROLLUP_YEARS, liveability_rollup
 from indikit.plans.shortage import housing_shortage_series
 from indikit.plans.statistics import area_per_thousand
 from indikit.plans.survey import survey_satisfaction_shares
@@ -72,9 +73,10 @@ def fact_parts(
     projects: DataFrame,
     source_files: DataFrame,
     form_entries: DataFrame,
+    years: Sequence[int] = ROLLUP_YEARS,
 ) -> DataFrame:
-    """Union of all indicator outputs in fact shape, before the completeness filter."""
-    live = liveability_rollup(scores, code_fixes, nbhd_regions, region_codes)
+    """Union of all indicator outputs in fact shape, before the completeness filter; liveability of ``years``."""
+    live = liveability_rollup(scores, code_fixes, nbhd_regions, region_codes, years=years)
     survey = survey_satisfaction_shares(survey_answers, region_codes)
     area = area_per_thousand(stat_records, region_codes)
     series = construction_rows(history, projects, source_files)
@@ -179,14 +181,14 @@ def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- entries over a folder of named parquet tables -------------------------------
 
-_FACT_INPUTS = (
+FACT_INPUTS = (
     "nbhd_scores", "code_fixes", "nbhd_regions", "region_codes", "survey_answers",
     "stat_records", "history", "projects", "source_files", "form_entries",
 )
 
 
 def fact_parts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_parts(*[read_table(spark, tables_dir, t) for t in _FACT_INPUTS])
+    return fact_parts(*[read_table(spark, tables_dir, t) for t in FACT_INPUTS])
 
 
 def indicator_fact_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

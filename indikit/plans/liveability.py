@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indikit.functions.text import upper_code
@@ -274,6 +274,25 @@ def score_drop_reasons(
     return tagged.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def neighbourhood_liveability_change(
+    scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, province: str = FOCUS_PROVINCE
+) -> DataFrame:
+    """Mean lbm per neighbourhood of ``province`` and year, and its change since the year measured before.
+
+    Scores under an old code and under its correction form one series. The first year of a
+    neighbourhood has no previous year and no change. Scores are averaged before the window,
+    which then holds one row per year of a neighbourhood.
+    """
+    members = province_neighbourhoods(nbhd_regions, province).select("bu_code", "prov_code", "gm_code")
+    lookup = corrected_parents(correction_map(code_fixes), members, ["prov_code", "gm_code"]).filter(F.col("prov_code").isNotNull())
+    rows = scores.filter(F.col("lbm").isNotNull()).select(upper_code("bu_code").alias("_found"), F.col("jaar").cast("int").alias("jaar"), "lbm")
+    means = rows.join(lookup, F.col("_found") == lookup["_key"]).groupBy(F.col("_code").alias("bu_code"), "gm_code", "jaar").agg(F.avg("lbm").alias("lbm"))
+    before = Window.partitionBy("bu_code").orderBy("jaar")
+    return means.select(
+        "bu_code", "gm_code", "jaar", "lbm", F.lag("jaar").over(before).alias("previous_jaar"), (F.col("lbm") - F.lag("lbm").over(before)).alias("change")
+    )
+
+
 def score_null_profile(scores: DataFrame) -> DataFrame:
     """Per year: row count and nulls per score column."""
     from indikit.operators.profiles import null_profile
@@ -341,6 +360,10 @@ def score_drop_reasons_from_tables(spark: SparkSession, tables_dir: str) -> Data
     return score_drop_reasons(*_inputs(spark, tables_dir))
 
 
+def neighbourhood_liveability_change_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return neighbourhood_liveability_change(*_inputs(spark, tables_dir))
+
+
 def score_null_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_null_profile(read_table(spark, tables_dir, "nbhd_scores"))
 
@@ -383,6 +406,15 @@ LIVEABILITY_ROLLUP_CHAINED_SQL = (
     + LIVEABILITY_ROLLUP_SQL[LIVEABILITY_ROLLUP_SQL.index("current_nbhd as ("):]
 )
 
+NEIGHBOURHOOD_LIVEABILITY_CHANGE_SQL = f"""
+with {_SCORE_CTES},
+means as (select bu_code, gm_code, cast(jaar as integer) as jaar, avg(lbm) as lbm
+          from with_parents where prov_code = 'pv31' and lbm is not null group by all)
+select m.bu_code, m.gm_code, m.jaar, m.lbm, p.jaar as previous_jaar, m.lbm - p.lbm as change
+from means m left join means p on p.bu_code = m.bu_code
+  and p.jaar = (select max(e.jaar) from means e where e.bu_code = m.bu_code and e.jaar < m.jaar)
+"""
+
 NBHD_CODE_CORRECTION_SQL = f"""
 with {_SCORE_CTES}
 select bu_code_raw, bu_code, jaar, lbm, won, fys, soc, onv, vrz from fixed

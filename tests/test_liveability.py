@@ -20,6 +20,7 @@ CASES = [
     (lv.liveability_all_levels_from_tables, lv.LIVEABILITY_ALL_LEVELS_SQL),
     (lv.score_drop_reasons_from_tables, lv.SCORE_DROP_REASONS_SQL),
     (lv.score_null_profile_from_tables, lv.SCORE_NULL_PROFILE_SQL),
+    (lv.neighbourhood_liveability_change_from_tables, lv.NEIGHBOURHOOD_LIVEABILITY_CHANGE_SQL),
 ]
 
 
