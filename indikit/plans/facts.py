@@ -11,7 +11,7 @@ and nothing stored earlier is deleted.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,15 @@ PUBLISHED_LAYOUTS = {
     "mo_12d": ("geoitem", "period", "*measure", "geolevel"),
 }
 
+# Codes under which the computed indicators are published; hand-entered ones keep their own.
+PUBLISHED_CODES = {
+    "mo_10a": "MO_10a", "mo_11a": "MO_11a", "mo_11b": "MO_11b", "mo_12d": "MO_12d", "d_39a": "D_39a",
+    "d_39aa": "D_39aa", "d_40a": "D_40a", "d_40b": "D_40b", "d_41a": "D_41a",
+}
+# Of these the published code also heads the column of values.
+CODE_AS_HEADER = ("mo_10a", "mo_11b", "d_39a", "d_39aa")
+ONE_DECIMAL_INDICATORS = ("d_41a",)
+
 
 def _no_dims() -> Column:
     return F.create_map().cast("map<string,string>")
@@ -204,24 +213,38 @@ def indicator_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 def publish_indicator_files_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = indicator_fact_table_from_tables(spark, tables_dir)
-    return publish_indicators(facts, scratch_dir(spark, "published"))
+    return publish_indicators(facts, scratch_dir(spark, "published")).drop("header")
 
 
-def indicator_catalog(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def indicator_catalog(
+    spark: SparkSession, tables_dir: str, out_dir: str, codes: Mapping[str, str] | None = None
+) -> DataFrame:
     """Full run: every indicator including the shortage series, persisted and published.
 
-    Publishing comes last, so a failure in any job publishes nothing.
+    Files are named after ``codes`` (as ``PUBLISHED_CODES``), or after the indicator where it has
+    none there. Publishing comes last, so a failure in any job publishes nothing.
     """
+    codes = codes or {}
     facts = fact_parts_from_tables(spark, tables_dir)
     shortage = housing_shortage_series(read_table(spark, tables_dir, "sheet_cells"), read_table(spark, tables_dir, "region_codes"))
     facts = complete_facts(facts.unionByName(as_facts(shortage, F.lit("mo_11a"), F.col("mo_11a"))))
     path = scratch_dir(spark, "catalog-facts")
     write_fact_table(facts, path)
-    return publish_indicators(read_fact_table(spark, path), out_dir, layouts=PUBLISHED_LAYOUTS)
+    return publish_indicators(
+        read_fact_table(spark, path), out_dir, layouts=PUBLISHED_LAYOUTS, one_decimal_indicators=ONE_DECIMAL_INDICATORS,
+        file_stems=codes, measure_names={x: code for x, code in codes.items() if x in CODE_AS_HEADER},
+    )
 
 
 def indicator_catalog_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indicator_catalog(spark, tables_dir, scratch_dir(spark, "catalog-published"))
+    """The full run with every file named after its indicator."""
+    return indicator_catalog(spark, tables_dir, scratch_dir(spark, "catalog-published")).drop("header")
+
+
+def indicator_catalog_layouts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File name, header line and row count of every file that the full run publishes."""
+    report = indicator_catalog(spark, tables_dir, scratch_dir(spark, "catalog-published"), PUBLISHED_CODES)
+    return report.select("indicator", "file_name", "header", "data_rows")
 
 
 def decimal_comma_render_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,6 +142,8 @@ def test_catalog_files_round_trip(spark, sf01):
     expected = {}
     for r in facts:
         measure = _published_measure(r.value_text) if r.value_text is not None else r.value
+        if r.indicator == "d_41a":  # published with one decimal
+            measure = None if r.value is None else float(f"{r.value:.1f}")
         dims = tuple(sorted((r.dims or {}).items()))
         expected.setdefault(r.indicator, []).append((r.geoitem, r.geolevel, r.period, dims, measure))
     assert "mo_11a" in report and report == {k: len(v) for k, v in expected.items()}
@@ -169,3 +171,24 @@ def test_rendered_numbers_read_back_exactly(spark, values):
     for r in df.select("v", decimal_comma_text("v").alias("t")).collect():
         assert "e" not in r.t.lower() and r.t.count(",") == 1 and "." not in r.t
         assert float(r.t.replace(",", ".")) == r.v
+
+
+def test_full_run_names_files_and_headers_by_published_code(spark, sf001):
+    out = scratch_dir(spark, "test-catalog")
+    report = {x.indicator: x for x in fc.indicator_catalog(spark, sf001, out, fc.PUBLISHED_CODES).collect()}
+    headers = {
+        "mo_10a": "geoitem;geolevel;period;MO_10a", "d_39a": "geoitem;geolevel;period;D_39a", "d_39aa": "geoitem;geolevel;period;D_39aa",
+        "d_40a": "geoitem;geolevel;period;d_40a", "d_40b": "geoitem;geolevel;period;d_40b", "d_41a": "geoitem;geolevel;period;d_41a",
+        "mo_11a": "geoitem;geolevel;mo_11a;period", "mo_11b": "geoitem;MO_11b;dim_tevredenheid_1;period;geolevel",
+        "mo_12d": "geoitem;period;mo_12d;geolevel",
+    }
+    folder = out.removeprefix("file:")
+    assert sorted(x for x in os.listdir(folder) if x.endswith(".csv")) == sorted(x.file_name for x in report.values())
+    for indicator, row in report.items():
+        assert row.header == headers.get(indicator, f"geoitem;geolevel;period;{indicator}")
+        assert row.file_name == fc.PUBLISHED_CODES.get(indicator, indicator) + ".csv"
+        with open(os.path.join(folder, row.file_name), encoding="utf-8", newline="") as file:
+            records = list(csv.reader(file, delimiter=";"))
+        assert ";".join(records[0]) == row.header and len(records) == row.data_rows + 1
+        if indicator == "d_41a":
+            assert all(re.fullmatch(r"-?[0-9]+,[0-9]", x[-1]) for x in records[1:])
