@@ -79,16 +79,23 @@ def _near_pairs(unit: np.ndarray, bucket: np.ndarray, similarity: float, small:
 
 
 def _first_met(a: np.ndarray, b: np.ndarray, filters: pa.ChunkedArray, here: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that pass no common filter before the one they were found under."""
+    """The pairs that pass no common filter before the one they were found under.
+
+    Looks up the filters of ``a`` among those of ``b`` one after the other. Near vectors share most filters,
+    so nearly all pairs are decided after the first few.
+    """
     filters = filters.combine_chunks()
-    sizes = filters.value_lengths().to_numpy()
-    lists = np.full((len(sizes), int(sizes.max())), -1, np.int32)
-    lists[np.arange(lists.shape[1]) < sizes[:, None]] = filters.flatten().to_numpy()
-    lists[lists >= here[:, None]] = -1
-    first, most = np.ones(len(a), bool), max(1, 8_000_000 // lists.shape[1] ** 2)
-    for at in range(0, len(a), most):
-        left, right = lists[a[at : at + most]], lists[b[at : at + most]]
-        first[at : at + most] = ~((left[:, :, None] == right[:, None, :]) & (left >= 0)[:, :, None]).any((1, 2))
+    starts = np.concatenate([[0], np.cumsum(filters.value_lengths().to_numpy())])
+    passed = filters.flatten().to_numpy().astype(np.int64)
+    keys = passed + (np.repeat(np.arange(len(filters)), np.diff(starts)) << 32)  # sorted: each row's filters are in order
+    first, open_pairs, at = np.zeros(len(a), bool), np.arange(len(a)), starts[a]
+    while len(open_pairs):
+        tried = passed[at]
+        reached = tried >= here[a[open_pairs]]
+        first[open_pairs[reached]] = True
+        wanted = tried + (b[open_pairs] << 32)
+        more = ~reached & (keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] != wanted)
+        open_pairs, at = open_pairs[more], at[more] + 1
     return a[first], b[first]
 
 
