@@ -15,9 +15,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indikit.functions.numbers import to_double
 from indikit.operators.checks import require_columns
 from indikit.operators.lookups import bounded_broadcast
 from indikit.session import read_table
+from indikit.sources.workbooks import read_sheet_tables
 
 # Price classes counted as affordable for the affordable-share indicator.
 AFFORDABLE_CLASSES = (
@@ -41,6 +43,21 @@ FOCUS_REGIONS = {
 PROJECT_COLUMNS = ("source_file", "corop", "aantal_toevoegingen", "aantal_onttrekkingen", "prijsklasse")
 
 
+# Headers of the delivered project workbooks -> column names.
+PROJECT_HEADERS = {
+    "Gemeente": "gemeente",
+    "COROP": "corop",
+    "Soort": "soort",
+    "Aantal toevoegingen": "aantal_toevoegingen",
+    "Aantal onttrekkingen": "aantal_onttrekkingen",
+    "Huur/Koop": "huur_koop",
+    "Prijsklasse": "prijsklasse",
+    "Woningtype": "woningtype",
+    "In-/uitbreidingslocatie": "locatie",
+}
+HISTORY_COLUMNS = ("variablecode", "geoitemcode", "geolevelcode", "periodcode", "value")
+
+
 def is_affordable(price_class: Column | str, classes: Sequence[str] = AFFORDABLE_CLASSES) -> Column:
     """True for an exact affordable price class; false for others and for null."""
     c = F.col(price_class) if isinstance(price_class, str) else price_class
@@ -175,6 +192,19 @@ def construction_series(history: DataFrame, projects: DataFrame, source_files: D
     return construction_rows(history, projects, source_files).orderBy(F.asc_nulls_last("geoitem"), F.asc_nulls_last("period"))
 
 
+def construction_series_from_workbooks(spark: SparkSession, folder: str, source_files: DataFrame) -> DataFrame:
+    """The construction series from the delivered workbooks of ``folder``.
+
+    ``source_files`` says which workbooks hold the history and which a year's projects, and of which year.
+    """
+    of_kind = lambda kind: source_files.filter(F.col("kind") == kind).select("source_file")
+    projects = read_sheet_tables(spark, folder, PROJECT_HEADERS, of_kind("projects"))
+    history = read_sheet_tables(spark, folder, {x: x for x in HISTORY_COLUMNS}, of_kind("history"))
+    counts = {x: to_double(x).cast("bigint") for x in ("aantal_toevoegingen", "aantal_onttrekkingen")}
+    history = history.withColumns({"value": to_double("value"), "periodcode": to_double("periodcode").cast("int")})
+    return construction_series(history, projects.withColumns(counts), source_files)
+
+
 def approx_distinct_plans(projects: DataFrame, lg_k: int = 16) -> DataFrame:
     """Approximate distinct plan ids per file and COROP name (null is its own group).
 

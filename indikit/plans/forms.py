@@ -24,6 +24,8 @@ from indikit.operators.checks import (
 )
 from indikit.operators.reshape import collect_wide, first_value_per_key
 from indikit.session import read_table
+from indikit.sources.forms import FORM_TEXT_COLUMNS
+from indikit.sources.mixed import read_mixed_forms
 
 FORM_GEOLEVEL = "prov_id"
 FORM_GEOITEM = "pv31"
@@ -66,6 +68,12 @@ def form_indicators(forms: DataFrame) -> DataFrame:
     )
 
 
+def form_indicators_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """First values per file, code and month from form exports as shipped, text files and workbooks; empty text is null."""
+    rows = read_mixed_forms(spark, folder)
+    return form_indicators(rows.withColumns({x: F.nullif(x, F.lit("")) for x in FORM_TEXT_COLUMNS}))
+
+
 def form_wide_pivot(forms: DataFrame) -> DataFrame:
     """One row per file and month with a map from each indicator code to its first value."""
     wide = collect_wide(form_indicators(forms), ["source_file", "period"], "indicator_nr", "value")

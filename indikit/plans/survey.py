@@ -17,6 +17,7 @@ from indikit.functions.numbers import to_double, to_int_or_zero
 from indikit.operators.lookups import bounded_broadcast
 from indikit.operators.reshape import unpivot_packed
 from indikit.session import read_table
+from indikit.sources.forms import read_records
 
 NATIONAL_LABEL = "Nederland"
 FOCUS_PROVINCE_NAME = "Heuvelland"
@@ -57,7 +58,10 @@ def satisfaction_shares(
     part name to its output dimension column. Cells exactly ``-`` are dropped; other
     unreadable cells count as 0, and numbers are truncated toward zero.
     """
-    long = unpivot_packed(survey, [label_col], parts, "cell")
+    return _coded_shares(unpivot_packed(survey, [label_col], parts, "cell"), region_codes, dims, label_col)
+
+
+def _coded_shares(long: DataFrame, region_codes: DataFrame, dims: dict[str, str], label_col: str = "regio") -> DataFrame:
     long = long.filter(~F.col("cell").eqNullSafe("-"))
     coded = label_codes(long, region_codes, label_col)
     return coded.select(
@@ -87,6 +91,22 @@ def survey_tenure_shares(survey_tenure: DataFrame, region_codes: DataFrame) -> D
     )
 
 
+def survey_files_to_shares(spark: SparkSession, folder: str, region_codes: DataFrame) -> DataFrame:
+    """Delivered survey files to shares per region, tenure (null if not asked for), answer and year.
+
+    Each semicolon file has one column of region labels, whatever its header, and further ones headed
+    ``title|answer|year`` or ``title|year|tenure|answer``, in any order.
+    """
+    _, rows = read_records(spark, folder, name=lambda header: F.regexp_replace(header, "^\\ufeff", ""))
+    columns = F.arrays_zip("_header", "cells")
+    label = F.get(F.filter(columns, lambda x: ~x["_header"].contains("|")), F.lit(0))["cells"]
+    long = rows.select(label.alias("regio"), F.inline(columns)).withColumn("parts", F.split("_header", "\\|")).filter(F.size("parts") > 2)
+    part = lambda short, tenure: F.when(F.size("parts") == 3, F.get("parts", F.lit(short)) if short else None).otherwise(F.get("parts", F.lit(tenure)))
+    word = lambda text: F.regexp_replace(F.replace(F.lower(F.trim(text)), F.lit(","), F.lit("")), " ", "_")
+    named = long.select("regio", F.col("cells").alias("cell"), word(part(1, 3)).alias("answer"), part(2, 1).alias("year"), word(part(0, 2)).alias("tenure"))
+    return _coded_shares(named, region_codes, {"tenure": "dim_eigendom_1", "answer": "dim_tevredenheid_1"})
+
+
 def year_grid_to_long(
     cells: DataFrame,
     n_rows: int = 6,

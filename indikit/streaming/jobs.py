@@ -30,7 +30,7 @@ from indikit.plans.construction import construction_kpis
 from indikit.plans.forms import form_indicators
 from indikit.plans.liveability import FOCUS_PROVINCE, ROLLUP_MEASURES, ROLLUP_YEARS, province_scores
 from indikit.plans.statistics import area_per_thousand
-from indikit.sinks.versions import append_version, latest_rows
+from indikit.sinks.versions import append_version, latest_rows, next_version
 from indikit.sources.stat_pages import PAGE_SCHEMA
 
 FORM_ENTRIES_SCHEMA = (
@@ -46,6 +46,9 @@ PROJECTS_SCHEMA = (
 )
 SCORES_SCHEMA = "bu_code string, jaar int, lbm double, won double, fys double, soc double, onv double, vrz double"
 
+SCORE_ROWS_SCHEMA = "source_file string, bu_code string, jaar int, lbm double, fys double, vrz double"
+SCORE_FILE_KEYS = ["source_file", "corop_naam", "jaar"]
+
 
 def _file_stream(spark: SparkSession, schema: str, input_dir: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(input_dir)
@@ -167,11 +170,44 @@ def run_score_years(
 
 def read_score_means_output(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current means: every region, year and indicator from the latest batch that changed it."""
-    return latest_rows(spark, output_dir, ["indicator", "corop_naam", "period"]).select(
+    keys = ["indicator", "corop_naam", "period"]
+    # A replayed batch may sum in another order and differ in the last digit: one row per key.
+    return latest_rows(spark, output_dir, keys, distinct=False).dropDuplicates(keys).select(
         "indicator", "geoitem", "geolevel", "period", "value"
     )
 
 
+def run_score_files(
+    spark: SparkSession, input_dir: str, code_fixes: DataFrame, nbhd_regions: DataFrame, output_dir: str, checkpoint_dir: str,
+    files_per_batch: int = 4, wait: bool = True, province: str = FOCUS_PROVINCE, years: Sequence[int] = ROLLUP_YEARS,
+) -> StreamingQuery:
+    """Sums and counts of every score per score file, region and year, so that a file can be taken back later.
+
+    Each input file holds all rows of one or more whole score files; one that is read again
+    replaces what it gave before.
+    """
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        members = province_scores(df, code_fixes, nbhd_regions, province).filter(F.col("jaar").isin(list(years)))
+        sums = [f(x).alias(f"{x}_{name}") for x in ROLLUP_MEASURES.values() for name, f in (("sum", F.sum), ("n", F.count))]
+        append_version(members.groupBy(*SCORE_FILE_KEYS).agg(*sums), output_dir, batch_id)
+
+    return _run(_file_stream(spark, SCORE_ROWS_SCHEMA, input_dir, files_per_batch), checkpoint_dir, batch, wait)
+
+
+def read_score_files_output(spark: SparkSession, output_dir: str, score_files: DataFrame, region_codes: DataFrame) -> DataFrame:
+    """The regional means over all score files that no row of ``score_files`` replaces; empty without any."""
+    if not next_version(spark, output_dir):
+        return spark.createDataFrame([], "indicator string, geoitem string, geolevel string, period int, value double")
+    sums = latest_rows(spark, output_dir, ["source_file"], distinct=False).dropDuplicates(SCORE_FILE_KEYS)
+    replaced = score_files.select(F.col("replaces_file").alias("source_file"))
+    mean = lambda x: F.try_divide(F.sum(f"{x}_sum"), F.sum(f"{x}_n"))
+    means = sums.join(replaced, "source_file", "left_anti").groupBy("corop_naam", "jaar").agg(*[mean(x).alias(ind) for ind, x in ROLLUP_MEASURES.items()])
+    long = means.unpivot(["corop_naam", "jaar"], list(ROLLUP_MEASURES), "indicator", "value")
+    coded = name_to_code(long, F.col("corop_naam"), region_codes, "geoitem")
+    return coded.select("indicator", "geoitem", F.lit("corop_id").alias("geolevel"), F.col("jaar").cast("int").alias("period"), "value")
+
+
 def run_area_stream(
     spark: SparkSession,
     pages_dir: str,

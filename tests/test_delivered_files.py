@@ -3,15 +3,21 @@
 All file contents are made up for the test.
 """
 
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from indikit.functions.numbers import fraction_text, to_double, to_int_or_zero
 from indikit.operators.graph import region_closure
+from indikit.plans.shortage import NoLayoutWarning, warn_without_layout
+from indikit.plans.survey import survey_files_to_shares
 from indikit.sinks.publish import publish_indicators
 from indikit.session import scratch_dir
 from indikit.sources.mixed import read_mixed_forms
+from indikit.sources.published import read_published
 from indikit.sources.scores import read_score_csv
+from indikit.sources.workbooks import read_sheet_tables, read_workbook_cells
 
 
 def test_original_headers_and_late_columns(spark, tmp_path):
@@ -58,3 +64,60 @@ def test_published_text(spark):
     publish_indicators(facts, out).collect()
     text = [x.value for x in spark.read.text(out).withColumn("k", F.monotonically_increasing_id()).orderBy("k").collect()]
     assert text == ["geoitem;geolevel;period;dim_x;dim_y;k_1", "nl00;nederland;2024;1;;61,4", "nl00;nederland;2025;;2;veel"]
+
+
+def _workbook(path, rows: str, styles: str = "", settings: str = "") -> None:
+    """A workbook with one sheet, whose rows are given as XML."""
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook>{settings}<sheets><sheet name="Blad1" id="r1"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+        zf.writestr("xl/worksheets/sheet1.xml", f"<worksheet><sheetData>{rows}</sheetData></worksheet>")
+        if styles:
+            zf.writestr("xl/styles.xml", f"<styleSheet>{styles}</styleSheet>")
+
+
+def test_cells_as_shown(spark, tmp_path):
+    own = '<numFmts><numFmt numFmtId="170" formatCode="[$-413]d mmm yyyy"/><numFmt numFmtId="171" formatCode="0.0&quot;dagen&quot;"/></numFmts>'
+    styles = own + '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="10"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs>'
+    row = '<row r="3"><c r="B3"><v>28</v></c><c s="1"><v>45658</v></c><c s="2"><v>-0.0253</v></c><c r="G3" s="3"><v>45658.5</v></c><c s="4"><v>1.5</v></c></row><row><c><v>7</v></c></row>'
+    _workbook(tmp_path / "dagen & meer+1.xlsx", row, styles)
+    got = [(x.row_no, x.col_no, x.value) for x in read_workbook_cells(spark, str(tmp_path)).orderBy("row_no", "col_no").collect()]
+    assert got == [(2, 1, "28"), (2, 2, "1-1-2025"), (2, 3, "-2.53%"), (2, 6, "1-1-2025"), (2, 7, "1.5"), (3, 0, "7")]
+    named = spark.createDataFrame([("dagen & meer+1.xlsx",)], "source_file string")
+    assert read_workbook_cells(spark, str(tmp_path), only=named).count() == 6
+    assert read_workbook_cells(spark, str(tmp_path), only=named.filter("false")).count() == 0
+
+
+def test_workbook_without_a_named_column_fails(spark, tmp_path):
+    _workbook(tmp_path / "lijst.xlsx", '<row><c t="inlineStr"><is><t>Gemeente</t></is></c></row><row><c><v>1</v></c></row>')
+    with pytest.raises(KeyError, match="lijst.xlsx .lacks COROP"):
+        read_sheet_tables(spark, str(tmp_path), {"Gemeente": "gemeente", "COROP": "corop"})
+    with pytest.raises(KeyError, match="indicator_nr"):
+        read_mixed_forms(spark, str(tmp_path))
+
+
+def test_published_files_of_any_layout(spark, tmp_path):
+    (tmp_path / "k_1.csv").write_text('period;dim_x;k_1;geoitem;geolevel\n2024;1;-61,4;nl00;nederland\n2025;1;"veel;\nmeer";nl00;nederland\n', encoding="utf-8")
+    (tmp_path / "k_2.csv").write_text('geoitem,geolevel,period,k_2\npv31,prov_id,2024,"0,5"\npv31,prov_id,2024,"0,5"\npv31,prov_id,2025,\n', encoding="utf-8")
+    got = sorted(((x.indicator, x.geoitem, x.period, x.dims, x.value, x.value_text) for x in read_published(spark, str(tmp_path)).collect()), key=str)
+    assert got == [
+        ("k_1", "nl00", "2024", {"dim_x": "1"}, -61.4, None),
+        ("k_1", "nl00", "2025", {"dim_x": "1"}, None, "veel;\nmeer"),
+        ("k_2", "pv31", "2024", {}, 0.5, None),
+        ("k_2", "pv31", "2024", {}, 0.5, None),
+        ("k_2", "pv31", "2025", {}, None, None),
+    ]
+
+
+def test_survey_files_in_both_header_orders(spark, tmp_path):
+    codes = spark.createDataFrame([("pv31", "Heuvelland")], "code string, name string")
+    (tmp_path / "a.csv").write_text('"Provincies";"Home satisfaction|So, so|2024"\n"Heuvelland";"12.7"\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text('"Home satisfaction|2024|Social rent|Very happy";"Nederland"\n"-";"Nederland"\n".";"Nederland"\n', encoding="utf-8")
+    got = sorted((x.geoitem, x.dim_eigendom_1, x.dim_tevredenheid_1, x.period, x.mo_11b) for x in survey_files_to_shares(spark, str(tmp_path), codes).collect())
+    assert got == [("nl00", "social_rent", "very_happy", "2024", 0), ("pv31", None, "so_so", "2024", 12)]
+
+
+def test_shortage_workbook_without_layout_is_named(spark):
+    cells = spark.createDataFrame([("tekort_2031.xlsx", "Blad1", 0, 0, "x")], "source_file string, sheet string, row_no int, col_no int, value string")
+    with pytest.warns(NoLayoutWarning, match="tekort_2031.xlsx"):
+        assert warn_without_layout(cells) == ["tekort_2031.xlsx"]
