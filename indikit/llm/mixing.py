@@ -2,9 +2,9 @@
 
 A naive Bayes classifier over word endings, counted on the labelled documents, gives every document a
 probability for each domain. Rates, how often a document is to be taken, are then fitted by least
-squares: the expected tokens of each domain shall match its target. Each step of the projected gradient
-is one aggregation of a few numbers for each domain; a document's new rate follows from its own
-probabilities, so no rates are stored or shuffled between steps. All of it is DataFrame functions.
+squares: the expected tokens of each domain shall match its target. Each step is one aggregation of a
+few numbers for each domain; a document's rate follows from its own probabilities and one weight for
+each domain, so no rates are stored or shuffled between steps. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -64,28 +64,55 @@ def with_posteriors(docs: DataFrame, labels: DataFrame, domains: dict[str, str]
     return out.drop("_endings", "_logs", "_parts", "_all", *(f"_sum{k}" for k in range(len(domains))))
 
 
-def fit_rates(members: DataFrame, targets: list[float], lowest: Column, highest: Column, rounds: int = 12) -> Column:
+def fit_rates(members: DataFrame, targets: list[float], lowest: Column, highest: Column) -> Column:
     """Rates between these bounds for which the expected tokens of each domain come nearest to ``targets`` of all.
 
-    ``members`` has ``n_tokens`` and ``membership``. Starting from 1, each round moves every rate
-    against the gradient, scaled by how the domains overlap, and back into its bounds.
+    ``members`` has ``n_tokens`` and ``membership``. Of all such rates these are nearest to 1, so each is
+    1 plus the document's memberships times one weight for each domain, cut at its bounds. Newton steps
+    find the weights, each the best of four lengths. Large weights cost a little, less from level to
+    level, so that steps stay short at first and a rare domain still gets the weight it needs. Fitting
+    ends when the targets are met, or at the last level, when only the bounds keep the rates from them.
     """
-    n, rate = len(targets), F.lit(1.0)
+    n, wanted = len(targets), np.array(targets, float) / sum(targets)
+    pairs = [(a, b) for a in range(n) for b in range(a, n)]
     part = [F.col("membership")[k] for k in range(n)]
-    before = np.full(n, np.inf)
-    for _ in range(rounds):
-        free = F.when((lowest < highest) & ((rate > lowest) & (rate < highest) | (rate == 1.0)), F.col("n_tokens")).otherwise(0)
-        sums = [F.sum(F.col("n_tokens") * x * rate) for x in part] + [F.sum(free * a * b) for a in part for b in part] + [F.sum("n_tokens")]
-        found = np.array([x or 0.0 for x in members.agg(*(x.alias(f"s{k}") for k, x in enumerate(sums))).first()], float)
-        if not found[-1]:
-            return F.lit(1.0)
-        totals, overlap, wanted = found[:n], found[n:-1].reshape(n, n), np.array(targets) / sum(targets) * found[-1]
-        if np.abs(wanted - totals).max() < 1e-6 * found[-1] or np.abs(before - totals).max() < 1e-3 * found[-1]:
-            break  # the targets are met, or bounds keep the rates from coming nearer
-        before = totals
-        step = np.linalg.solve(overlap + np.eye(n) * 1e-3 * found[-1], wanted - totals)
-        rate = F.least(highest, F.greatest(lowest, rate + sum((x * float(s) for x, s in zip(part, step, strict=True)), F.lit(0.0))))
-    return rate
+    free = lambda weights: sum((x * float(w) for x, w in zip(part, weights, strict=True)), F.lit(1.0))
+    cut = lambda rate: F.least(highest, F.greatest(lowest, rate))
+
+    def totals(tries: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
+        """For each try its weights, the domains' tokens, how these grow with the weights, and what the weights are to make small."""
+        rated = members.select("*", *(free(x).alias(f"free{k}") for k, x in enumerate(tries)))
+        rated = rated.select("*", *(cut(F.col(f"free{k}")).alias(f"rate{k}") for k in range(len(tries))))
+        sums = [F.sum("n_tokens")]
+        for k in range(len(tries)):
+            would, rate = F.col(f"free{k}"), F.col(f"rate{k}")
+            moving = F.when((would > lowest) & (would < highest), F.col("n_tokens")).otherwise(0)
+            sums += [F.sum(F.col("n_tokens") * rate * x) for x in part] + [F.sum(moving * part[a] * part[b]) for a, b in pairs]
+            sums.append(F.sum(F.col("n_tokens") * rate * (would - rate / 2)))
+        found = np.array([x or 0.0 for x in rated.agg(*(x.alias(f"s{k}") for k, x in enumerate(sums))).first()], float)
+        out = []
+        for weights, own in zip(tries, found[1:].reshape(len(tries), -1) / max(found[0], 1), strict=True):
+            growth = np.zeros((n, n))
+            for (a, b), x in zip(pairs, own[n:-1], strict=True):
+                growth[a, b] = growth[b, a] = x
+            out.append((weights, own[:n], growth, own[-1] - wanted @ weights))
+        return out if found[0] else []
+
+    if not (start := totals([np.zeros(n)])):
+        return F.lit(1.0)
+    now = start[0]
+    for cost in (1e-3, 1e-5, 1e-7, 1e-9):
+        height = lambda x: x[3] + cost * x[0] @ x[0] / 2
+        while np.abs(wanted - now[1]).max() >= 1e-6:
+            missing = wanted - now[1] - cost * now[0]
+            if np.abs(missing).max() < 1e-6:
+                break
+            step = np.linalg.solve(now[2] + cost * np.eye(n), missing)
+            best = min(totals([now[0] + step * x for x in (1, 0.25, 0.05, 0.005)]), key=height)
+            if height(best) >= height(now):
+                break  # as near as numbers of this precision come
+            now = best
+    return cut(free(now[0]))
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, domains: dict[str, str] = DOMAINS, once: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from indikit.llm import mixing, quality, secrets
@@ -66,6 +68,24 @@ def test_rates_meet_the_targets(spark, sf01):
     assert not re.search("Python|Arrow|Pandas", mixing.with_posteriors(docs, labels)._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.mark.parametrize("rare", [1e-4, 5e-5])
+def test_rates_of_a_rare_domain_meet_its_target(spark, rare):
+    sizes = {0: 0.8, 1: 0.2 - rare, 2: rare}
+    rows = [(int(size * 10_000_000), [0.999999 if k == own else 5e-7 for k in range(3)]) for own, size in sizes.items()]
+    members = spark.createDataFrame(rows, "n_tokens long, membership array<double>")
+    rated = members.withColumn("rate", mixing.fit_rates(members, [0.9, 0.08, 0.02], F.lit(0.0), F.lit(float("inf"))))
+    found = rated.agg(*(F.sum(F.col("rate") * F.col("n_tokens") * F.col("membership")[k]) / F.sum("n_tokens") for k in range(3))).first()
+    assert all(abs(a - b) < 1e-5 for a, b in zip(found, (0.9, 0.08, 0.02), strict=True))
+
+
+def test_rates_within_bounds_come_as_near_as_they_can(spark):
+    rows = [(700, [1.0, 0.0, 0.0], 1.0), (200, [0.0, 1.0, 0.0], 0.0), (100, [0.0, 0.0, 1.0], 0.0)]
+    members = spark.createDataFrame(rows, "n_tokens long, membership array<double>, lowest double")
+    rate = mixing.fit_rates(members, [0.98, 0.01, 0.01], F.col("lowest"), F.lit(1.0))
+    got = [x.rate for x in members.select("n_tokens", rate.alias("rate")).orderBy(F.desc("n_tokens")).collect()]
+    assert np.allclose(got, [1, 0.05, 0.1], atol=1e-4)
+
+
 def test_rates_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (None, ""), (3, "word " * 20_000), (3, "word " * 20_000)], "doc_id long, text string")
     labels = spark.createDataFrame([(3, 1, 0), (3, 1, 0), (None, 0, 0), (4, None, None)], "doc_id long, quality int, toxic int")
