@@ -22,10 +22,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document of smallest id; rows without id stay."""
-    others = near_copies.near_copies(docs).filter("doc_id != group_id").select("doc_id").distinct()
-    repeated = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
-    return repeated.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies keep the document of smallest id; rows without id stay.
+
+    Rows that share an id but not their text are documents of their own.
+    """
+    own = ["doc_id", "text_key"]
+    others = near_copies.grouped_texts(docs).filter("not is_first").select(F.col("id").alias("doc_id"), "text_key")
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    distinct = keyed.filter("doc_id is not null").dropDuplicates(own).unionByName(keyed.filter("doc_id is null"))
+    return distinct.join(others, own, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +41,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains that have more than their share of tokens; documents of mostly clean prose all stay."""
-    rates = mixing.mix(docs.filter("doc_id is not null"), read_table(spark, sf_dir, "labels"), {"prose": 0.98, "junk": 0.01, "toxic": 0.01}, once="prose")
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    left_out = rates.filter(F.col("rate") <= chance).select("doc_id").distinct()
-    return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
+    own = ["doc_id", "text_key"]
+    docs, columns = docs.withColumn("text_key", F.xxhash64("text")), docs.columns
+    rates = mixing.mix(docs.filter("doc_id is not null"), read_table(spark, sf_dir, "labels"), {"prose": 0.98, "junk": 0.01, "toxic": 0.01}, once="prose", more=["text_key"])
+    chance = F.pmod(F.xxhash64(*own), F.lit(1_000_000)) / 1_000_000
+    left_out = rates.filter(F.col("rate") <= chance).select(own).distinct()
+    return docs.join(left_out, own, "left_anti").select(columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ each domain, so no rates are stored or shuffled between steps. All of it is Data
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,23 +117,23 @@ def fit_rates(members: DataFrame, targets: list[float], lowest: Column, highest:
     return cut(free(now[0]))
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, domains: dict[str, str] = DOMAINS, once: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, domains: dict[str, str] = DOMAINS, once: str | None = None, id_col: str = "doc_id", text_col: str = "text", more: Sequence[str] = ()) -> DataFrame:
     """Per document ``n_tokens``, the ``membership`` in each domain by name, and ``rate``, how often to take it.
 
     With ``once``, the name of a domain, documents that belong to it more than to all others together
     are taken exactly once, and no document more than once: the others are thinned out around them.
     One row per row of ``docs``. Null and empty texts have no tokens and the domains' prior
     probabilities. Without any labels all domains are equally likely. Rows with equal or null ids
-    are rated each for itself.
+    are rated each for itself; the columns ``more`` of ``docs`` are returned too, to tell them apart.
     """
     checkpoint_root(docs.sparkSession)
-    members = with_posteriors(docs.select(id_col, text_col), labels, domains, id_col, text_col).drop(text_col).checkpoint()
+    members = with_posteriors(docs.select(id_col, text_col, *more), labels, domains, id_col, text_col).drop(text_col).checkpoint()
     bounds = F.lit(0.0), F.lit(float("inf"))
     if once:
         bounds = F.when(F.col("membership")[list(domains).index(once)] > 0.5, 1.0).otherwise(0.0), F.lit(1.0)
     rate = fit_rates(members, [targets[x] for x in domains], *bounds)
     named = F.create_map(*(y for k, x in enumerate(domains) for y in (F.lit(x), F.col("membership")[k])))
-    return members.select(id_col, "n_tokens", named.alias("membership"), rate.alias("rate"))
+    return members.select(id_col, *more, "n_tokens", named.alias("membership"), rate.alias("rate"))
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,8 +51,13 @@ def gram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield window_hashes(words[start:end], end - start) if end > start else np.empty(0, np.uint64)
 
 
-def sketches(docs: DataFrame, n: int, bands: int, rows: int, id_col: str, text_col: str) -> DataFrame:
-    """Per document with words: ``id``, the fingerprint ``same`` of its n-gram set, its size and its bands' hashes."""
+def texts_by_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text`` and ``text_key``, a hash that tells apart the texts of one id."""
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+
+
+def sketches(texts: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
+    """Per text with words: ``id``, ``text_key``, the fingerprint ``same`` of its n-gram set, its size and its bands' hashes."""
     rng = np.random.default_rng(11)
     times = rng.integers(0, 2**31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     plus = rng.integers(0, 2**32, bands * rows, dtype=np.uint32)
@@ -72,11 +77,11 @@ def sketches(docs: DataFrame, n: int, bands: int, rows: int, id_col: str, text_c
                 same.append(mix(grams).sum().tobytes() + np.bitwise_xor.reduce(mix(grams + np.uint64(1))).tobytes())
                 keys.append(window_hashes_of_rows(least.reshape(bands, rows)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(ids, pa.int64())), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["id", "same", "grams", "bands"],
+                [*(batch.column(k).take(pa.array(ids, pa.int64())) for k in (0, 2)), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["id", "text_key", "same", "grams", "bands"],
             )
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null").mapInArrow(sketch, "id long, same binary, grams long, bands array<long>")
+    return texts.filter("id is not null").mapInArrow(sketch, "id long, text_key long, same binary, grams long, bands array<long>")
 
 
 def window_hashes_of_rows(values: np.ndarray) -> np.ndarray:
@@ -116,28 +121,30 @@ def count_links(ids: np.ndarray, copies: np.ndarray, linked: np.ndarray) -> pa.T
 LINKS = "id long, links long, least long"
 
 
-def near_copies(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.9995, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document its class, its group and its number of near copies.
+def grouped_texts(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.9995, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per id and text with words its class, its group and its number of near copies.
 
-    Returns one row per row of ``docs``: the id (long), ``class_id`` (smallest id with the same set of
-    n-grams), ``group_id`` (smallest id reachable over links of at least ``similarity``) and
-    ``n_links`` (other documents linked directly, copies included). Null and empty texts, and
-    rows with a null id, link with nothing; rows with equal ids count as copies only if their
-    texts are, and are described alike.
+    An id may have several texts, each of which is compared. Returns ``id``, ``text_key`` (see
+    ``texts_by_key``), the columns that ``near_copies`` describes, and ``is_first``: true for the one
+    text of each group that has the smallest id, among those of one id the smallest key.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    sketched = sketches(docs, n, *choose_bands(similarity, recall), id_col, text_col).checkpoint()
-    classes = sketched.groupBy("same", "grams").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
-    members = sketched.select("id", "same", "grams").join(classes, ["same", "grams"]).select("id", "class_id", "copies").checkpoint()
-    heads = members.filter("id = class_id").distinct()
-
-    met = sketched.join(heads.select("id"), "id", "left_semi").select("id", F.explode("bands").alias("band"))
+    texts, own = texts_by_key(docs, id_col, text_col), ["id", "text_key"]
+    sketched = sketches(texts, n, *choose_bands(similarity, recall)).checkpoint()
+    # Numbers in the order of the ids, so that the smallest number of a group has its smallest id.
+    numbers = sketched.select(own).distinct().orderBy(own).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    numbered = sketched.select(*own, "same", "grams").join(numbers, own)
+    classes = numbered.groupBy("same", "grams").agg(F.min("number").alias("head"), F.count("*").alias("copies"))
+    members = numbered.join(classes, ["same", "grams"]).select(*own, "number", "head", "copies").distinct().checkpoint()
+    heads = members.filter("number = head")
+
+    met = sketched.join(heads.select(*own, "number"), own).select(F.col("number").alias("id"), F.explode("bands").alias("band"))
     least = met.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most").select("band", "least")
     groups = connected_components(met.join(least, "band").select(F.col("id").alias("a"), F.col("least").alias("b")))
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts = texts.join(groups.withColumnRenamed("node", "id").join(heads.select("id", "copies"), "id"), "id").dropDuplicates(["id"])
+    wanted = groups.withColumnRenamed("node", "number").join(heads.select(*own, "number", "copies"), "number")
+    texts = texts.join(wanted, own).dropDuplicates(own).select(F.col("number").alias("id"), "text", "component", "copies")
     texts = texts.withColumn("weight", F.octet_length("text") / 6 + GRAMS_TOGETHER // 1000)  # at most a thousand documents
 
     def compare(table: pa.Table) -> pa.Table:
@@ -151,11 +158,23 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: fl
     found = in_pairs_of_blocks(texts, ["component"], "id", "weight", GRAMS_TOGETHER).groupBy("component", "low", "high").applyInArrow(compare, LINKS).checkpoint()
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
-    heads = heads.join(linked, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    heads = heads.select("class_id", F.coalesce("component", "class_id").alias("group_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    described = members.select("id", "class_id").distinct().join(heads, "class_id")
-    own = F.col(id_col).cast("long")
-    return docs.select(own.alias("id")).join(described, "id", "left").select(
+    described = heads.join(linked.withColumnRenamed("id", "number"), "number", "left").join(groups.withColumnRenamed("node", "number"), "number", "left")
+    described = described.select("head", F.col("id").alias("class_id"), F.coalesce("component", "head").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    described = described.join(heads.select(F.col("number").alias("first"), F.col("id").alias("group_id")), "first")
+    return members.select(*own, "number", "head").join(described, "head").select(*own, "class_id", "group_id", "n_links", (F.col("number") == F.col("first")).alias("is_first"))
+
+
+def near_copies(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.9995, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document its class, its group and its number of near copies.
+
+    Returns one row per row of ``docs``: the id (long), ``class_id`` (smallest id with the same set of
+    n-grams), ``group_id`` (smallest id reachable over links of at least ``similarity``) and
+    ``n_links`` (other documents linked directly, copies included). Null and empty texts, and
+    rows with a null id, link with nothing. Rows with equal ids are each described by their own text.
+    """
+    own = ["id", "text_key"]
+    described = grouped_texts(docs, similarity, n, recall, id_col, text_col)
+    return texts_by_key(docs, id_col, text_col).select(own).join(described, own, "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("group_id", "id").alias("group_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from indikit.llm import near_copies, near_vectors, repeated_passages
 from indikit.llm.components import connected_components, smallest_reachable
 
@@ -94,6 +95,16 @@ def test_near_copies_equal_brute_force(spark):
     assert near_copies.near_copies(docs.filter("doc_id = 3")).count() == 0
 
 
+def test_texts_that_share_an_id_are_compared_each(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(7, text("a")), (7, text("b")), (7, text("c")), (7, text("c")), (3, text("b")), (9, text("a") + " more"), (9, None), (None, text("a"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(tuple(x) for x in near_copies.near_copies(docs).filter("doc_id is not null").collect())
+    assert got == [(3, 3, 3, 1), (7, 3, 3, 1), (7, 7, 7, 1), (7, 7, 7, 1), (7, 7, 7, 1), (9, 9, 7, 1), (9, 9, 9, 0)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(str(x) for x in docs.collect()[:1] + docs.collect()[2:3] + docs.collect()[4:5] + docs.collect()[6:])
+
+
 def test_groups_cut_into_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "GRAMS_TOGETHER", 1_500)
     docs = spark.createDataFrame([x for x in made_up_texts() if 1_000 <= x[0] < 3_000], "doc_id long, text string")

@@ -86,3 +86,14 @@ def test_pipeline_stages_keep_clean_documents(spark, data_root):
             assert lost <= 0.01 * clean.count(), name
         docs = after
     assert docs.count() > 700 and docs.filter("n_tokens != size(tokens)").count() == 0
+
+
+def test_mixing_judges_texts_that_share_an_id_each(spark):
+    # Made-up texts: one id has clean prose and hundreds of junk texts.
+    folder = scratch_dir(spark, "mixing")
+    labels = [(k, k % 2, 0) for k in range(200)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    text = lambda good, k: " ".join(f"{'clean' if good else 'junk'}{x % 7}" for x in range(40 + k))
+    rows = [(k, text(k % 2, k)) for k in range(200)] + [(999, text(k % 2, k)) for k in range(200, 400)]
+    kept = corpus_pipeline.mix_domains(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).filter("doc_id = 999").collect()
+    assert sum(x.text.startswith("clean") for x in kept) == 100 and len(kept) < 150
