@@ -130,6 +130,22 @@ def test_repeats_equal_brute_force(spark, monkeypatch, block_bytes):
     assert got == sorted(wanted)
 
 
+def test_blocks_stay_small_for_crowded_repeated_and_null_ids(spark):
+    text = lambda k: f"{k} " * 20
+    rows = [(k, text(k)) for k in range(300)] + [(2**62, "far")] + [(own, text(k)) for own in (None, 77) for k in range(1_000, 1_300)] + [(5, "copy " * 30)] * 100
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.in_blocks(docs, "doc_id", "text", 2_000).collect()
+    sizes, order = Counter(), sorted(found, key=lambda x: (x.id is not None, x.id or 0, x.text))
+    for x in found:
+        sizes[x.block] += len(x.text)
+    assert max(sizes.values()) <= 4_000 and sum(x.copies for x in found) == len(rows)
+    assert [x.block for x in order] == sorted(x.block for x in found)
+    got = repeated_passages.remove_repeats(docs.filter("doc_id = 5"), with_text=True).collect()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(repeated_passages.in_blocks, "__defaults__", (2_000,))
+        assert sorted(got) == sorted(repeated_passages.remove_repeats(docs.filter("doc_id = 5"), with_text=True).collect())
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(300, 16))
