@@ -91,13 +91,15 @@ class CentroidGraph:
         return np.take_along_axis(beam, best, 1), np.take_along_axis(away, best, 1)
 
 
-def nearest(rows: DataFrame, queries: Column, k: int = 20, width: int = 64, ratio: float = 1.5, copies: float = 1.1, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest(rows: DataFrame, queries: Column, k: int = 20, width: int | None = None, ratio: float = 1.5, copies: float = 1.1, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """For each row that ``queries`` selects, its ``k`` nearest others by inner product.
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, nearest first, ties to the
-    smaller id. A query visits lists up to ``ratio`` times as far away as its nearest, ``width`` at most;
-    a vector joins lists up to ``copies`` times as far, four at most. Vectors that are null, zero, of an
-    unusual length or hold a null or non-finite component, and rows without id, take no part. Of equal
+    smaller id. A query visits lists up to ``ratio`` times as far away as its nearest, ``width`` at most.
+    Unless given, ``width`` is 64 for up to 256 lists and grows with the root of their number, since
+    true neighbours lie in ever more lists. A vector joins lists up to ``copies`` times as far, four at
+    most. Vectors that are null, zero, of an unusual length or hold a null or non-finite component, and
+    rows without id, take no part. Of equal
     vectors only the ``k + 1`` smallest ids can be among anyone's nearest, so only these are kept.
     Vectors of different lengths are searched by the largest inner product, too: a further
     component makes all equally long, so that the nearest by distance are the largest by product.
@@ -119,6 +121,7 @@ def nearest(rows: DataFrame, queries: Column, k: int = 20, width: int = 64, rati
         return np.column_stack([vectors, rest]).astype(np.float32)
 
     lists = 2 ** int(np.clip(np.ceil(np.log2(max(1, count / LIST_SIZE))), 0, np.log2(LISTS)))
+    width = width or max(64, round(4 * lists**0.5))
     graph = spark.sparkContext.broadcast(CentroidGraph(lifted(sample), lists))
 
     def deal(asked: bool):

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -30,6 +31,21 @@ def test_neighbours_recall_and_scores(spark, data_root):
     assert np.mean(found) >= 0.95
 
 
+def test_neighbours_recall_with_thousands_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 8)
+    vectors = np.random.default_rng(6).normal(size=(16_384, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors))}))
+    got = {}
+    for x in neighbours.nearest(rows, F.col("vec_id") < 100).collect():
+        got.setdefault(x.query_id, set()).add(x.vec_id)
+    scores = vectors[:100] @ vectors.T
+    np.fill_diagonal(scores, -1)
+    best = np.argsort(-scores, axis=1)[:, :20]
+    recall = np.mean([len(got[k] & set(best[k].tolist())) / 20 for k in range(100)])
+    assert recall >= 0.9, recall
+
+
 def test_neighbours_of_odd_rows(spark):
     # Lengths differ, so the largest product is not the smallest distance; 30 equal vectors tie.
     rows = [(k, [1.0, 0.0]) for k in range(30)] + [(100, [5.0, 1.0]), (101, None), (102, [0.0, 0.0]), (103, [float("nan"), 1.0]), (104, [1.0]), (None, [1.0, 1.0]), (105, [None, 1.0])]
