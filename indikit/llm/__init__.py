@@ -10,6 +10,8 @@ from indikit.llm.quality import document_quality
 from indikit.llm.repeated_passages import documents_without_repeats
 from indikit.llm.secrets import document_secrets
 from indikit.llm.token_counts import document_token_counts
+from indikit.llm.toxicity import document_toxicity
+from indikit.llm.whitening import whitened_embeddings
 
 __all__ = [
     "archived_pages",
@@ -19,7 +21,9 @@ __all__ = [
     "document_rates",
     "document_secrets",
     "document_token_counts",
+    "document_toxicity",
     "documents_without_repeats",
     "embedding_near_copies",
     "embedding_neighbours",
+    "whitened_embeddings",
 ]
