@@ -67,7 +67,7 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
 def _summed(distinct: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
     """Sum over all vectors, by their length, of ``part(vectors, weights)``, a matrix of the same shape for one length.
 
-    Tasks add up their rows; Spark adds up the tasks' entries, so the driver gets one matrix a length.
+    Tasks add up their rows, and each of the matrix's lines is added up over the tasks; the driver gets one matrix a length.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,10 +81,14 @@ def _summed(distinct: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.nda
                 yield pa.RecordBatch.from_arrays([pa.array([size]), pa.array([k]), pa.array([line])], names=["size", "line", "entries"])
 
     kind = "long" if part is _weighted_sums else "double"
-    entries = distinct.mapInArrow(add, f"size long, line long, entries array<{kind}>").select("size", "line", F.posexplode("entries").alias("at", "entry"))
-    table = entries.groupBy("size", "line", "at").agg(F.sum("entry").alias("entry")).orderBy("size", "line", "at").toArrow()
-    sizes, lines, values = (table[x].to_numpy() for x in ("size", "line", "entry"))
-    return {int(s): values[sizes == s].reshape(lines[sizes == s].max() + 1, -1) for s in np.unique(sizes)}
+    schema = f"size long, line long, entries array<{kind}>"
+
+    def total(lines: pa.Table) -> pa.Table:
+        return lines.slice(0, 1).set_column(2, "entries", pa.array([matrix(lines["entries"], np.int64 if kind == "long" else np.float64).sum(0)]))
+
+    summed = distinct.mapInArrow(add, schema).groupBy("size", "line").applyInArrow(total, schema).toArrow().sort_by([("size", "ascending"), ("line", "ascending")])
+    sizes = summed["size"].to_numpy()
+    return {int(s): matrix(summed["entries"].filter(pa.array(sizes == s)), np.int64 if kind == "long" else np.float64) for s in np.unique(sizes)}
 
 
 def _weighted_sums(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
