@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from indikit.llm.blocks import small_batches
 from indikit.llm.quality import held_out
+from indikit.operators.lookups import bounded_broadcast
 from indikit.session import read_table
 
 #: Letters of a word's beginning that make an expression.
@@ -37,6 +38,8 @@ LEAST_SHARE = 1e-4
 EXTRA_WORDS = 20
 #: Labelled documents that the logistic curve is fitted on at most: those of smallest hash.
 CURVE_ROWS = 20_000
+#: Labels that are sent to every task at most (about 50 MB); more are joined by a shuffle of the texts.
+SENT_LABELS = 2_000_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -121,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     wanted = usable.groupBy(id_col).agg(F.max(label_col).cast("int").alias("label"))
     for_curve = F.crc32(F.col(id_col).cast("string")) % 5 == 1
     texts = docs.select(id_col, F.col(text_col).alias("text"))
-    counts = count_expressions(texts.join(wanted.filter(~for_curve), id_col)).persist()
+    counts = count_expressions(texts.join(bounded_broadcast(wanted.filter(~for_curve), SENT_LABELS), id_col)).persist()
     total = counts.filter("expression = ''").first()
     if total is None or not total["toxic"] or not total["ordinary"]:
         counts.unpersist()
@@ -138,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([pa.array(evidence_of(batch["text"].to_pylist(), shared.value)), batch["label"]], names=["evidence", "label"])
 
     sample = wanted.filter(for_curve).orderBy(F.xxhash64(id_col), id_col).limit(curve_rows)
-    weighed = texts.join(sample, id_col).select("text", "label").mapInArrow(weigh, "evidence double, label int").limit(curve_rows).toArrow()
+    weighed = texts.join(F.broadcast(sample), id_col).select("text", "label").mapInArrow(weigh, "evidence double, label int").limit(curve_rows).toArrow()
     x, y = weighed["evidence"].to_numpy(), weighed["label"].to_numpy()
     slope, intercept = fit_curve(x, y) if len(set(y)) == 2 else (1.0, float(np.log(total["toxic"] / total["ordinary"])))
     return ToxicityModel(evidence, slope, intercept)
