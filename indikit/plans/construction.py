@@ -198,11 +198,19 @@ def construction_series_from_workbooks(spark: SparkSession, folder: str, source_
     ``source_files`` says which workbooks hold the history and which a year's projects, and of which year.
     """
     of_kind = lambda kind: source_files.filter(F.col("kind") == kind).select("source_file")
-    projects = read_sheet_tables(spark, folder, PROJECT_HEADERS, of_kind("projects"))
-    history = read_sheet_tables(spark, folder, {x: x for x in HISTORY_COLUMNS}, of_kind("history"))
-    counts = {x: to_double(x).cast("bigint") for x in ("aantal_toevoegingen", "aantal_onttrekkingen")}
-    history = history.withColumns({"value": to_double("value"), "periodcode": to_double("periodcode").cast("int")})
-    return construction_series(history, projects.withColumns(counts), source_files)
+    return construction_series(history_from_workbooks(spark, folder, of_kind("history")), projects_from_workbooks(spark, folder, of_kind("projects")), source_files)
+
+
+def projects_from_workbooks(spark: SparkSession, folder: str | list[str], only: DataFrame | None = None) -> DataFrame:
+    """Rows of delivered project workbooks, with whole numbers of dwellings."""
+    rows = read_sheet_tables(spark, folder, PROJECT_HEADERS, only)
+    return rows.withColumns({x: to_double(x).cast("bigint") for x in ("aantal_toevoegingen", "aantal_onttrekkingen")})
+
+
+def history_from_workbooks(spark: SparkSession, folder: str | list[str], only: DataFrame | None = None) -> DataFrame:
+    """Rows of delivered history workbooks."""
+    rows = read_sheet_tables(spark, folder, {x: x for x in HISTORY_COLUMNS}, only)
+    return rows.withColumns({"value": to_double("value"), "periodcode": to_double("periodcode").cast("int")})
 
 
 def approx_distinct_plans(projects: DataFrame, lg_k: int = 16) -> DataFrame:

@@ -86,12 +86,17 @@ def fact_parts(
 ) -> DataFrame:
     """Union of all indicator outputs in fact shape, before the completeness filter; liveability of ``years``."""
     live = liveability_rollup(scores, code_fixes, nbhd_regions, region_codes, years=years)
-    survey = survey_satisfaction_shares(survey_answers, region_codes)
-    area = area_per_thousand(stat_records, region_codes)
-    series = construction_rows(history, projects, source_files)
     with warnings.catch_warnings():
         warnings.simplefilter("ignore", SensitiveColumnWarning)
         forms = form_indicators(form_entries)
+    return joined_facts(
+        live, survey_satisfaction_shares(survey_answers, region_codes), area_per_thousand(stat_records, region_codes),
+        construction_rows(history, projects, source_files), forms,
+    )
+
+
+def joined_facts(live: DataFrame, survey: DataFrame, area: DataFrame, series: DataFrame, forms: DataFrame) -> DataFrame:
+    """The results of the five groups of indicators in fact shape."""
     form_value = F.when(F.col("value").rlike(POINT_NUMBER), F.col("value").try_cast("double"))
     parts = [
         as_facts(live, F.col("indicator"), F.col("value")),
@@ -224,14 +229,21 @@ def indicator_catalog(
     Files are named after ``codes`` (as ``PUBLISHED_CODES``), or after the indicator where it has
     none there. Publishing comes last, so a failure in any job publishes nothing.
     """
-    codes = codes or {}
-    facts = fact_parts_from_tables(spark, tables_dir)
     shortage = housing_shortage_series(read_table(spark, tables_dir, "sheet_cells"), read_table(spark, tables_dir, "region_codes"))
-    facts = complete_facts(facts.unionByName(as_facts(shortage, F.lit("mo_11a"), F.col("mo_11a"))))
+    _, report = store_and_publish(fact_parts_from_tables(spark, tables_dir), shortage, out_dir, codes)
+    return report
+
+
+def store_and_publish(
+    parts: DataFrame, shortage: DataFrame, out_dir: str, codes: Mapping[str, str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Store all complete facts, the housing shortage among them, and publish them; returns them and the files' report."""
+    codes, spark = codes or {}, parts.sparkSession
     path = scratch_dir(spark, "catalog-facts")
-    write_fact_table(facts, path)
-    return publish_indicators(
-        read_fact_table(spark, path), out_dir, layouts=PUBLISHED_LAYOUTS, one_decimal_indicators=ONE_DECIMAL_INDICATORS,
+    write_fact_table(complete_facts(parts.unionByName(as_facts(shortage, F.lit("mo_11a"), F.col("mo_11a")))), path)
+    facts = read_fact_table(spark, path)
+    return facts, publish_indicators(
+        facts, out_dir, layouts=PUBLISHED_LAYOUTS, one_decimal_indicators=ONE_DECIMAL_INDICATORS,
         file_stems=codes, measure_names={x: code for x, code in codes.items() if x in CODE_AS_HEADER},
     )
 

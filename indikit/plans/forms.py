@@ -24,7 +24,7 @@ from indikit.operators.checks import (
 )
 from indikit.operators.reshape import collect_wide, first_value_per_key
 from indikit.session import read_table
-from indikit.sources.forms import FORM_TEXT_COLUMNS
+from indikit.sources.forms import FORM_TEXT_COLUMNS, read_form_csv
 from indikit.sources.mixed import read_mixed_forms
 
 FORM_GEOLEVEL = "prov_id"
@@ -104,6 +104,29 @@ def form_row_quarantine(forms: DataFrame) -> DataFrame:
     )
 
 
+CODEBOOK_TEXTS = ("eenheid", "toelichting", "gewenste_visualisatie", "bron", "verversingsfrequentie", "pc_cyclus")
+#: How the form application writes a tick.
+TICKED = "WAAR"
+
+
+def indicator_codebook(forms: DataFrame) -> DataFrame:
+    """Per indicator code its latest reference date, and the descriptions and review marks given with it.
+
+    Rows without a code or a valid date don't count; rows without a value do. Of rows with the latest date
+    the last in file order speaks. ``checked`` and ``visualised`` tell whether the two review marks are ticked.
+    """
+    require_columns(forms, ["indicator_nr", "datum_van_invoer"], "form export")
+    rows = with_reference_month(drop_sensitive_columns(forms, what="form export")).filter("indicator_nr is not null and ref_date is not null")
+    marks = [F.coalesce(F.col(x) == TICKED, F.lit(False)).alias(y) for x, y in (("check_1", "checked"), ("check_2", "visualised"))]
+    latest = rows.groupBy("indicator_nr").agg(F.max_by(F.struct("ref_date", *CODEBOOK_TEXTS, *marks), F.struct("ref_date", "source_file", "line_no")).alias("own"))
+    return latest.select("indicator_nr", "own.*")
+
+
+def indicator_codebook_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The codebook from the form application's text exports in ``folder``."""
+    return indicator_codebook(read_form_csv(spark, folder, required=("indicator_nr", "datum_van_invoer")))
+
+
 def steward_column_audit(forms: DataFrame) -> DataFrame:
     """Files that still carry data-steward values: row count and first line. Handles are never output."""
     if STEWARD_COLUMN not in forms.columns:
