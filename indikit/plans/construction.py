@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from indikit.functions.numbers import to_double
 from indikit.operators.checks import require_columns
 from indikit.operators.lookups import bounded_broadcast
+from indikit.operators.stages import Watch, unwatched
 from indikit.session import read_table
 from indikit.sources.workbooks import read_sheet_tables
 
@@ -108,17 +109,21 @@ def construction_kpis(
     source_files: DataFrame,
     regions: Mapping[str, str] | None = None,
     classes: Sequence[str] = AFFORDABLE_CLASSES,
+    watch: Watch = unwatched,
 ) -> DataFrame:
-    """Gross, net and affordable share per focus COROP region and file year."""
+    """Gross, net and affordable share per focus COROP region and file year.
+
+    ``watch`` is called with the name and the rows of each stage and returns the rows to go on with.
+    """
     require_columns(projects, PROJECT_COLUMNS, "projects")
     regions = regions or FOCUS_REGIONS
     lookup = F.create_map(*[F.lit(x) for kv in regions.items() for x in kv])
     rows = (
-        projects.filter(F.col("corop").isin(list(regions)))
+        watch("regions", projects.filter(F.col("corop").isin(list(regions))))
         .withColumn("geoitem", F.try_element_at(lookup, F.col("corop")))
         .transform(lambda df: with_file_period(df, source_files))
     )
-    return kpis_by(rows, "geoitem", "corop_code", classes)
+    return watch("kpis", kpis_by(rows, "geoitem", "corop_code", classes))
 
 
 def construction_all_regions(

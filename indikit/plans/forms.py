@@ -23,6 +23,7 @@ from indikit.operators.checks import (
     require_columns,
 )
 from indikit.operators.reshape import collect_wide, first_value_per_key
+from indikit.operators.stages import Watch, unwatched
 from indikit.session import read_table
 from indikit.sources.forms import FORM_TEXT_COLUMNS, read_form_csv
 from indikit.sources.mixed import read_mixed_forms
@@ -46,26 +47,30 @@ def with_reference_month(forms: DataFrame) -> DataFrame:
     )
 
 
-def usable_form_rows(forms: DataFrame) -> DataFrame:
+def usable_form_rows(forms: DataFrame, watch: Watch = unwatched) -> DataFrame:
     """Form rows with a code, a value and a valid reference month; steward column dropped."""
     require_columns(forms, REQUIRED_FORM_COLUMNS, "form export")
     rows = with_reference_month(drop_sensitive_columns(forms, what="form export"))
-    return rows.filter(F.col("indicator_nr").isNotNull() & F.col("invoerveld").isNotNull() & F.col("ref_date").isNotNull())
+    complete = watch("complete", rows.filter(F.col("indicator_nr").isNotNull() & F.col("invoerveld").isNotNull()))
+    return watch("dated", complete.filter(F.col("ref_date").isNotNull()))
 
 
-def form_indicators(forms: DataFrame) -> DataFrame:
-    """First value per file, indicator code and reference month, in file (line) order."""
+def form_indicators(forms: DataFrame, watch: Watch = unwatched) -> DataFrame:
+    """First value per file, indicator code and reference month, in file (line) order.
+
+    ``watch`` is called with the name and the rows of each stage and returns the rows to go on with.
+    """
     first = first_value_per_key(
-        usable_form_rows(forms), ["source_file", "indicator_nr", "period"], "invoerveld", "line_no", "value"
+        usable_form_rows(forms, watch), ["source_file", "indicator_nr", "period"], "invoerveld", "line_no", "value"
     )
-    return first.select(
+    return watch("first", first.select(
         "source_file",
         F.lit(FORM_GEOLEVEL).alias("geolevel"),
         F.lit(FORM_GEOITEM).alias("geoitem"),
         "period",
         "indicator_nr",
         "value",
-    )
+    ))
 
 
 def form_indicators_from_files(spark: SparkSession, folder: str) -> DataFrame:

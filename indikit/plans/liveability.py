@@ -31,6 +31,7 @@ from indikit.operators.lookups import (
     name_to_code,
     province_neighbourhoods,
 )
+from indikit.operators.stages import Watch, unwatched
 from indikit.plans.regions import CODE_FIX_CHAINS_SQL
 from indikit.session import read_table
 
@@ -117,31 +118,33 @@ def liveability_rollup(
     measures: dict[str, str] | None = None,
     check_members: bool = True,
     corrections: DataFrame | None = None,
+    watch: Watch = unwatched,
 ) -> DataFrame:
     """Yearly means per COROP region of ``province`` as long indicator rows.
 
     Output: ``indicator, geoitem, geolevel, period, value``, one row per indicator,
     region and year with at least one kept score row; a mean of only nulls is null.
     Fails when no score row passes province membership.
+    ``watch`` is called with the name and the rows of each stage and returns the rows to go on with.
     """
     measures = measures or ROLLUP_MEASURES
-    members = province_scores(scores, code_fixes, nbhd_regions, province, corrections)
+    members = watch("province", province_scores(scores, code_fixes, nbhd_regions, province, corrections))
     if check_members:
         require_non_empty(members, f"no score row lies in a neighbourhood of {province}")
     means = (
-        members.filter(F.col("jaar").isin(list(years)))
+        watch("years", members.filter(F.col("jaar").isin(list(years))))
         .groupBy("corop_naam", "jaar")
         .agg(*[F.avg(col).alias(ind) for ind, col in measures.items()])
     )
     long = means.unpivot(["corop_naam", "jaar"], list(measures), "indicator", "value")
     coded = name_to_code(long, F.col("corop_naam"), region_codes, "geoitem")
-    return coded.select(
+    return watch("means", coded.select(
         "indicator",
         "geoitem",
         F.lit("corop_id").alias("geolevel"),
         F.col("jaar").cast("int").alias("period"),
         F.col("value").cast("double").alias("value"),
-    )
+    ))
 
 
 def liveability_rollup_chained(

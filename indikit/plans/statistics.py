@@ -19,6 +19,7 @@ from indikit.functions.numbers import safe_ratio
 from indikit.functions.text import clean_region_name, level_tag, strip_level_tag
 from indikit.operators.checks import require_columns
 from indikit.operators.lookups import bounded_broadcast
+from indikit.operators.stages import Watch, unwatched
 from indikit.session import read_table
 
 POPULATION = "BevolkingAanHetEindeVanDePeriode_15"
@@ -65,25 +66,26 @@ def stat_region_selection(records: DataFrame, regions: Mapping[str, str] | None
     return records.filter(national | selected).select(*cols)
 
 
-def area_per_thousand(records: DataFrame, region_codes: DataFrame, whole_years: bool = True) -> DataFrame:
+def area_per_thousand(records: DataFrame, region_codes: DataFrame, whole_years: bool = True, watch: Watch = unwatched) -> DataFrame:
     """Land area per 1,000 inhabitants (mo_12d) for the selected regions and the country.
 
     Note the direction: area divided by population, the inverse of a density.
+    ``watch`` is called with the name and the rows of each stage and returns the rows to go on with.
     """
     require_columns(records, ["RegioS", "Perioden", POPULATION], "statistics records")
-    sel = stat_region_selection(records)
+    sel = watch("regions", stat_region_selection(records))
     if whole_years:
-        sel = sel.filter(is_whole_year("Perioden"))
+        sel = watch("whole_years", sel.filter(is_whole_year("Perioden")))
     areas = bounded_broadcast(region_codes.select(F.col("code").alias("RegioS"), "area_km2"))
     rated = sel.join(areas, "RegioS", "inner").withColumn(
         "mo_12d", safe_ratio(F.col("area_km2"), F.col(POPULATION)) * F.lit(1000.0)
     )
-    return rated.filter(F.col("mo_12d").isNotNull()).select(
+    return watch("rates", rated.filter(F.col("mo_12d").isNotNull()).select(
         F.col("RegioS").alias("geoitem"),
         F.col("Perioden").alias("period"),
         "mo_12d",
         F.when(F.col("RegioS") == NATIONAL_CODE, F.lit("nederland")).otherwise(F.lit("corop_id")).alias("geolevel"),
-    )
+    ))
 
 
 def population_whole_years(records: DataFrame) -> DataFrame:
