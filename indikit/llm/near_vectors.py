@@ -19,26 +19,33 @@ from pyspark.sql import functions as F
 from indikit.llm.blocks import in_pairs_of_blocks, whole_groups
 from indikit.llm.components import connected_components, smallest_reachable
 from indikit.llm.near_copies import LINKS
-from indikit.llm.vectors import comparable, matrix, of_usual_length
+from indikit.llm.vectors import comparable, lengths, matrix
 from indikit.session import checkpoint_root, read_table
 
-#: Filters that a vector passes on average.
-PASSED = 24
+#: Filters that a vector passes on average, with 64 codes and more for each doubling of their number: caps get
+#: narrower with more directions, so two near vectors would share a filter less often.
+PASSED, MORE_PASSED = 24, 8
 TOGETHER = 2048
 
 
 class CapFilters:
     """Product code of ``size`` x ``size`` directions for vectors of ``length`` components."""
 
-    def __init__(self, length: int, size: int, passed: int = PASSED) -> None:
+    def __init__(self, length: int, size: int, passed: float | None = None) -> None:
+        passed = passed or PASSED + MORE_PASSED * max(0.0, np.log2(size / 64))
         rng = np.random.default_rng(5)
         self.half, self.size = max(1, length // 2), size
         unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
         self.codes = unit(rng.normal(size=(size, self.half))), unit(rng.normal(size=(size, max(1, length - self.half))))
-        # The cap's width comes from random vectors: the score that the wanted share of directions exceeds.
+        # The cap's width comes from random vectors: the score that the wanted number of directions exceeds, found
+        # by halving. Sorted scores count the directions without listing them.
         first, second = self._scores(unit(rng.normal(size=(256, length))))
-        every = (first[:, :, None] + second[:, None, :]).reshape(256, -1)
-        self.least = float(np.quantile(every, max(0.0, 1 - passed / size**2)))
+        second.sort(axis=1)
+        low, high = -2.0, 2.0
+        for _ in range(40):
+            self.least = (low + high) / 2
+            found = sum(size * size - np.searchsorted(b, self.least - a).sum() for a, b in zip(first, second, strict=True))
+            low, high = (self.least, high) if found > passed * len(first) else (low, self.least)
 
     def _scores(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rest = unit[:, self.half :] if unit.shape[1] > self.half else np.zeros((len(unit), 1))
@@ -99,22 +106,13 @@ def _first_met(a: np.ndarray, b: np.ndarray, filters: pa.ChunkedArray, here: np.
     return a[first], b[first]
 
 
-def near_vectors(rows: DataFrame, similarity: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
-    """Per vector its links to vectors of the same label with at least this cosine, and its component.
-
-    Returns one row per row of ``rows``: the id (long), ``n_links``, ``component_id`` (smallest id
-    reachable over links, itself included) and ``kept`` (whether that is its own). Rows without a
-    label or id, and vectors that are null, zero, of an unusual length or hold a null or non-finite
-    component, link with nothing. Equal vectors are compared once and counted as often as they occur.
-    """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
-    ids = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
-    usable, length, count = of_usual_length(ids.filter(comparable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull()), "vector")
+def _linked(usable: DataFrame, length: int, count: int, similarity: float) -> DataFrame:
+    """``id, component, links`` of ``count`` vectors (``id, vector, label``) of one length."""
+    spark = usable.sparkSession
     heads = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     # More vectors need more directions, so that the vectors under one stay few.
     size = int(np.clip(2 ** np.ceil(np.log2(max(1, count) ** 0.5)), 64, 2048))
-    filters = spark.sparkContext.broadcast(CapFilters(length, size)) if count else None
+    filters = spark.sparkContext.broadcast(CapFilters(length, size))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,20 +139,34 @@ def near_vectors(rows: DataFrame, similarity: float = 0.98, id_col: str = "vec_i
             some = links > 0
             yield from pa.table({"id": ids[some], "links": links[some].astype(np.int64), "least": least[some]}).combine_chunks().to_batches()
 
-    result = ids.select("id")
-    if count:
-        kind = heads.schema
-        schema = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in kind) + ", filters array<int>, filter int"
-        passing = heads.mapInArrow(decode, schema).withColumn("one", F.lit(1))
-        met = in_pairs_of_blocks(passing, ["label", "filter"], "id", "one", TOGETHER).withColumn("bucket", F.xxhash64("label", "filter", "low", "high"))
-        found = met.drop("label", "one").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, LINKS).checkpoint()
-        links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        groups = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "id")
-        heads = heads.join(links, "id", "left").join(groups, "id", "left").select("label", "vector", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-        members = usable.join(heads, ["label", "vector"]).groupBy("id").agg(F.min("component").alias("component"), F.max("links").alias("links"))
-        result = result.join(members, "id", "left")
-    else:
-        result = result.withColumns({"component": F.lit(None).cast("long"), "links": F.lit(None).cast("long")})
+    kind = heads.schema
+    schema = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in kind) + ", filters array<int>, filter int"
+    passing = heads.mapInArrow(decode, schema).withColumn("one", F.lit(1))
+    met = in_pairs_of_blocks(passing, ["label", "filter"], "id", "one", TOGETHER).withColumn("bucket", F.xxhash64("label", "filter", "low", "high"))
+    found = met.drop("label", "one").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, LINKS).checkpoint()
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    groups = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "id")
+    heads = heads.join(links, "id", "left").join(groups, "id", "left").select("label", "vector", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    return usable.join(heads, ["label", "vector"]).select("id", "component", "links")
+
+
+def near_vectors(rows: DataFrame, similarity: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
+    """Per vector its links to vectors of the same label with at least this cosine, and its component.
+
+    Returns one row per row of ``rows``: the id (long), ``n_links``, ``component_id`` (smallest id
+    reachable over links, itself included) and ``kept`` (whether that is its own). Rows without a
+    label or id, and vectors that are null, zero or hold a null or non-finite component, link with
+    nothing. Vectors are compared with those of their own length. Equal vectors are compared once
+    and counted as often as they occur.
+    """
+    checkpoint_root(rows.sparkSession)
+    ids = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
+    usable = ids.filter(comparable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull())
+    found = rows.sparkSession.createDataFrame([], "id long, component long, links long")
+    for length, count in lengths(usable, "vector").items():
+        found = found.unionByName(_linked(usable.filter(F.size("vector") == length), length, count, similarity))
+    members = found.groupBy("id").agg(F.min("component").alias("component"), F.max("links").alias("links"))
+    result = ids.select("id").join(members, "id", "left")
     component = F.coalesce("component", "id")
     return result.select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 

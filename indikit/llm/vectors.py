@@ -21,6 +21,11 @@ def of_usual_length(rows: DataFrame, vector: str) -> tuple[DataFrame, int, int]:
     return rows.filter(F.size(vector) == size), size, count
 
 
+def lengths(rows: DataFrame, vector: str) -> dict[int, int]:
+    """How many rows have a vector of each length."""
+    return {x["size"]: x["count"] for x in rows.groupBy(F.size(vector).alias("size")).count().orderBy("size").collect()}
+
+
 def matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """A column of vectors of one length as a matrix."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

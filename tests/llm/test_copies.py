@@ -172,3 +172,20 @@ def test_band_layout_reaches_the_recall():
         bands, rows = near_copies.choose_bands(similarity, recall)
         assert 1 - (1 - similarity**rows) ** bands >= recall and bands * rows <= 192
     assert F is not None
+
+
+def test_near_vectors_of_every_length(spark):
+    rows = [(k, [float(k + 1), 1.0], 1) for k in range(5)] + [(10, [1.0, 2.0, 3.0], 1), (11, [2.0, 4.0, 6.0], 1), (12, [3.0, -1.0, 0.0], 1)]
+    got = {x.vec_id: x for x in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert (got[11].n_links, got[11].component_id, got[12].n_links) == (1, 10, 0) and got[4].n_links >= 1
+
+
+@pytest.mark.parametrize("size", [64, 1024, 2048])
+def test_near_vectors_share_a_filter(size):
+    rng = np.random.default_rng(1)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first, other = unit(rng.normal(size=(500, 64))), rng.normal(size=(500, 64))
+    second = 0.98 * first + np.sqrt(1 - 0.98**2) * unit(other - (other * first).sum(1, keepdims=True) * first)
+    filters = near_vectors.CapFilters(64, size)
+    shared = [len(np.intersect1d(a, b)) > 0 for a, b in zip(filters.passed(first), filters.passed(second), strict=True)]
+    assert np.mean(shared) > 0.95
