@@ -12,6 +12,8 @@ version: nothing written earlier is deleted, and readers take the latest rows pe
   the stream's state store (checkpointed with it), so a year may arrive in any number
   of files and earlier files are never reread; each batch appends the groups it
   changed.
+- Scores while codes and boundaries change: the state is kept per code as given, and the
+  corrections and regions that have arrived are applied when the means are read.
 - Statistics pages: area per inhabitant is row-wise, so the stream appends to a file
   sink, which commits each batch exactly once through its own log.
 """
@@ -24,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from indikit.functions.text import upper_code
 from indikit.operators.checks import STEWARD_COLUMN
-from indikit.operators.lookups import name_to_code
+from indikit.operators.lookups import corrected_parents, correction_map, current_neighbourhoods, name_to_code
 from indikit.plans.construction import construction_kpis
 from indikit.plans.forms import form_indicators
 from indikit.plans.liveability import FOCUS_PROVINCE, ROLLUP_MEASURES, ROLLUP_YEARS, province_scores
 from indikit.plans.statistics import area_per_thousand
-from indikit.sinks.versions import append_version, latest_rows, next_version
+from indikit.sinks.versions import append_version, committed_rows, committed_versions, latest_rows, next_version
 from indikit.sources.stat_pages import PAGE_SCHEMA
 
 FORM_ENTRIES_SCHEMA = (
@@ -49,6 +52,10 @@ SCORES_SCHEMA = "bu_code string, jaar int, lbm double, won double, fys double, s
 SCORE_ROWS_SCHEMA = "source_file string, bu_code string, jaar int, lbm double, fys double, vrz double"
 SCORE_FILE_KEYS = ["source_file", "corop_naam", "jaar"]
 
+CODE_FIXES_SCHEMA = "buurt_code string, buurt_code_correctie string, sheet_row long"
+NBHD_REGIONS_SCHEMA = "bu_code string, bu_naam string, gm_code string, gm_naam string, corop_naam string, prov_code string, sheet_row long"
+MUNICIPAL_MEASURES = ("lbm", "fys", "vrz")
+
 
 def _file_stream(spark: SparkSession, schema: str, input_dir: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(input_dir)
@@ -208,6 +215,49 @@ def read_score_files_output(spark: SparkSession, output_dir: str, score_files: D
     return coded.select("indicator", "geoitem", F.lit("corop_id").alias("geolevel"), F.col("jaar").cast("int").alias("period"), "value")
 
 
+def run_code_sums(spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 4, wait: bool = True) -> StreamingQuery:
+    """Running sums and counts of every score per year and neighbourhood code as given, in upper case.
+
+    They say nothing about where a neighbourhood lies or what its code was corrected to, so both may
+    change later without a score being read again. The state grows with the codes and years, not with the scores.
+    """
+    scores = _file_stream(spark, SCORES_SCHEMA, input_dir, files_per_batch)
+    sums = [f(x).alias(f"{x}_{name}") for x in MUNICIPAL_MEASURES for name, f in (("sum", F.sum), ("n", F.count))]
+    totals = scores.groupBy(upper_code("bu_code").alias("code"), "jaar").agg(F.count("*").alias("n_rows"), *sums)
+    query = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: append_version(df, output_dir, batch_id))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    if wait:
+        query.awaitTermination()
+    return query
+
+
+def run_sheet_rows(spark: SparkSession, schema: str, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 4, wait: bool = True) -> StreamingQuery:
+    """Collect the rows of a growing workbook table; a row that is read again is the same row."""
+    rows = _file_stream(spark, schema, input_dir, files_per_batch)
+    return _run(rows, checkpoint_dir, lambda df, batch_id: append_version(df, output_dir, batch_id), wait)
+
+
+def read_municipal_means(spark: SparkSession, sums_dir: str, fixes_dir: str, regions_dir: str) -> DataFrame:
+    """Mean scores per municipality and year under the corrections and regions that have arrived so far.
+
+    Gives the rows of ``liveability_by_municipality`` over all scores read until now. Sums of codes that a
+    correction brings together are added up; a folder that nothing has arrived in counts as an empty table.
+    """
+    arrived = lambda path, schema: committed_rows(spark, path) if committed_versions(spark, path) else spark.createDataFrame([], schema)
+    lookup = corrected_parents(correction_map(arrived(fixes_dir, CODE_FIXES_SCHEMA)), current_neighbourhoods(arrived(regions_dir, NBHD_REGIONS_SCHEMA)), ["gm_code"])
+    mean = lambda x: F.try_divide(F.sum(f"{x}_sum"), F.sum(f"{x}_n"))
+    if not committed_versions(spark, sums_dir):
+        return spark.createDataFrame([], "gm_code string, jaar int, n_rows bigint, lbm double, fys double, vrz double")
+    sums = latest_rows(spark, sums_dir, ["code", "jaar"], distinct=False).dropDuplicates(["code", "jaar"])
+    members = sums.join(lookup.filter(F.col("gm_code").isNotNull()), F.col("code") == F.col("_key"))
+    return members.groupBy("gm_code", "jaar").agg(F.sum("n_rows").alias("n_rows"), *(mean(x).alias(x) for x in MUNICIPAL_MEASURES))
+
+
 def run_area_stream(
     spark: SparkSession,
     pages_dir: str,
