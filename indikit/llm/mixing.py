@@ -1,10 +1,10 @@
 """Mixing documents to target weights of domains to which each belongs in part.
 
 A naive Bayes classifier over word endings, counted on the labelled documents, gives every document a
-probability for each domain. Rates, how often a document is to be taken, are then fitted by least
-squares: the expected tokens of each domain shall match its target. Each step is one aggregation of a
-few numbers for each domain; a document's rate follows from its own probabilities and one weight for
-each domain, so no rates are stored or shuffled between steps. All of it is DataFrame functions.
+probability for each domain. Rates, how often a document is to be taken, are then fitted by projected
+gradient descent on least squares: the expected tokens of each domain shall match its target. Each step
+is one aggregation of a few numbers for each domain; a document's rate follows from its own
+probabilities and the steps, so no rates are stored or shuffled between them. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ ENDINGS = 4096
 LABELLED = 20_000
 #: Words that count in full towards a document's domain; more of them make it no surer.
 SURE = 15
+#: Share of all tokens by which a domain may miss its target, and steps towards the targets at most.
+MET, MOST_STEPS = 1e-6, 100
 
 
 def _numbers(values: np.ndarray) -> Column:
@@ -66,74 +68,80 @@ def with_posteriors(docs: DataFrame, labels: DataFrame, domains: dict[str, str]
     return out.drop("_endings", "_logs", "_parts", "_all", *(f"_sum{k}" for k in range(len(domains))))
 
 
-def fit_rates(members: DataFrame, targets: list[float], lowest: Column, highest: Column) -> Column:
+def fit_rates(members: DataFrame, targets: list[float], lowest: Column, highest: Column, fitted: Sequence[int] | None = None) -> Column:
     """Rates between these bounds for which the expected tokens of each domain come nearest to ``targets`` of all.
 
-    ``members`` has ``n_tokens`` and ``membership``. Of all such rates these are nearest to 1, so each is
-    1 plus the document's memberships times one weight for each domain, cut at its bounds. Newton steps
-    find the weights, each the best of four lengths. Large weights cost a little, less from level to
-    level, so that steps stay short at first and a rare domain still gets the weight it needs. Fitting
-    ends when the targets are met, or at the last level, when only the bounds keep the rates from them.
+    ``members`` has ``n_tokens`` and ``membership``. Projected gradient descent on a least-squares error:
+    every step adds to a document's rate its memberships times what the domains still miss, and cuts the
+    rate at its bounds. The error of a domain is weighed by its own tokens, so that a rare one converges as
+    fast as the others. A rate is computed from the steps so far, a few numbers each, whenever it is
+    needed. Descent ends when the targets are met or further steps no longer lessen the error, which is when
+    the bounds keep the rates from them. Only the domains ``fitted`` (by place, all unless given) have targets.
     """
     n, wanted = len(targets), np.array(targets, float) / sum(targets)
-    pairs = [(a, b) for a in range(n) for b in range(a, n)]
+    fitted = list(range(n)) if fitted is None else list(fitted)
     part = [F.col("membership")[k] for k in range(n)]
-    free = lambda weights: sum((x * float(w) for x, w in zip(part, weights, strict=True)), F.lit(1.0))
     cut = lambda rate: F.least(highest, F.greatest(lowest, rate))
-
-    def totals(tries: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
-        """For each try its weights, the domains' tokens, how these grow with the weights, and what the weights are to make small."""
-        rated = members.select("*", *(free(x).alias(f"free{k}") for k, x in enumerate(tries)))
-        rated = rated.select("*", *(cut(F.col(f"free{k}")).alias(f"rate{k}") for k in range(len(tries))))
-        sums = [F.sum("n_tokens")]
-        for k in range(len(tries)):
-            would, rate = F.col(f"free{k}"), F.col(f"rate{k}")
-            moving = F.when((would > lowest) & (would < highest), F.col("n_tokens")).otherwise(0)
-            sums += [F.sum(F.col("n_tokens") * rate * x) for x in part] + [F.sum(moving * part[a] * part[b]) for a, b in pairs]
-            sums.append(F.sum(F.col("n_tokens") * rate * (would - rate / 2)))
-        found = np.array([x or 0.0 for x in rated.agg(*(x.alias(f"s{k}") for k, x in enumerate(sums))).first()], float)
-        out = []
-        for weights, own in zip(tries, found[1:].reshape(len(tries), -1) / max(found[0], 1), strict=True):
-            growth = np.zeros((n, n))
-            for (a, b), x in zip(pairs, own[n:-1], strict=True):
-                growth[a, b] = growth[b, a] = x
-            out.append((weights, own[:n], growth, own[-1] - wanted @ weights))
-        return out if found[0] else []
-
-    if not (start := totals([np.zeros(n)])):
+    pairs = [(a, b) for a in range(n) for b in range(a, n)]
+    first = members.agg(F.sum("n_tokens").alias("all"), *(F.sum(F.col("n_tokens") * part[a] * part[b]).alias(f"s{a}_{b}") for a, b in pairs)).first()
+    if not first["all"]:
         return F.lit(1.0)
-    now = start[0]
-    for cost in (1e-3, 1e-5, 1e-7, 1e-9):
-        height = lambda x: x[3] + cost * x[0] @ x[0] / 2
-        while np.abs(wanted - now[1]).max() >= 1e-6:
-            missing = wanted - now[1] - cost * now[0]
-            if np.abs(missing).max() < 1e-6:
-                break
-            step = np.linalg.solve(now[2] + cost * np.eye(n), missing)
-            best = min(totals([now[0] + step * x for x in (1, 0.25, 0.05, 0.005)]), key=height)
-            if height(best) >= height(now):
-                break  # as near as numbers of this precision come
-            now = best
-    return cut(free(now[0]))
+    common = np.zeros((n, n))  # the tokens that two domains have in common
+    for a, b in pairs:
+        common[a, b] = common[b, a] = first[f"s{a}_{b}"] / first["all"]
+    weights = np.zeros((n, n))
+    weights[np.ix_(fitted, fitted)] = np.linalg.pinv(common[np.ix_(fitted, fitted)], rcond=1e-9, hermitian=True)
+    steps: list[np.ndarray] = []
+
+    def rate() -> Column:
+        if not steps:
+            return cut(F.lit(1.0))
+        every = F.expr(f"array({','.join('array(' + ','.join(f'{x:.17g}D' for x in step) + ')' for step in steps)})")
+        return F.aggregate(every, cut(F.lit(1.0)), lambda own, step: cut(own + sum((x * step[k] for k, x in enumerate(part)), F.lit(0.0))))
+
+    def missing() -> np.ndarray:
+        rated = members.select("n_tokens", "membership", rate().alias("_rate"))
+        found = rated.agg(*(F.sum(F.col("n_tokens") * F.col("_rate") * x).alias(f"s{k}") for k, x in enumerate(part))).first()
+        return wanted - np.array(found, float) / first["all"]
+
+    error = lambda x: float(x @ weights @ x)
+    now, length = missing(), 1.0
+    errors = [error(now)]
+    for _ in range(MOST_STEPS):
+        if np.abs(now[fitted]).max() < MET or len(errors) > 5 and min(errors[-5:]) > (1 - 1e-5) * min(errors[:-5]):
+            break
+        steps.append(length * weights @ now)
+        before, now = now, missing()
+        if error(now) >= max(errors[-4:]) and length > 1:
+            steps.pop()  # too far; a length of 1 never is
+            now, length = before, 1.0
+            continue
+        errors.append(error(now))
+        # The length at which this step would have done best, had the domains gone on as they did.
+        gained = float(before @ weights @ (before - now))
+        length = float(np.clip(length * error(before) / gained, 1, 100)) if gained > 0 else 1.0
+    del steps[int(np.argmin(errors)) :]
+    return rate()
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, domains: dict[str, str] = DOMAINS, once: str | None = None, id_col: str = "doc_id", text_col: str = "text", more: Sequence[str] = ()) -> DataFrame:
     """Per document ``n_tokens``, the ``membership`` in each domain by name, and ``rate``, how often to take it.
 
     With ``once``, the name of a domain, documents that belong to it more than to all others together
-    are taken exactly once, and no document more than once: the others are thinned out around them.
+    are taken exactly once, and no document more than once: the others are thinned out around them to their own targets.
     One row per row of ``docs``. Null and empty texts have no tokens and the domains' prior
     probabilities. Without any labels all domains are equally likely. Rows with equal or null ids
     are rated each for itself; the columns ``more`` of ``docs`` are returned too, to tell them apart.
     """
     checkpoint_root(docs.sparkSession)
     members = with_posteriors(docs.select(id_col, text_col, *more), labels, domains, id_col, text_col).drop(text_col).checkpoint()
-    bounds = F.lit(0.0), F.lit(float("inf"))
+    bounds, fitted = (F.lit(0.0), F.lit(float("inf"))), [k for k, x in enumerate(domains) if x != once]
     if once:
         bounds = F.when(F.col("membership")[list(domains).index(once)] > 0.5, 1.0).otherwise(0.0), F.lit(1.0)
-    rate = fit_rates(members, [targets[x] for x in domains], *bounds)
+    rate = fit_rates(members, [targets[x] for x in domains], *bounds, fitted)
     named = F.create_map(*(y for k, x in enumerate(domains) for y in (F.lit(x), F.col("membership")[k])))
-    return members.select(id_col, *more, "n_tokens", named.alias("membership"), rate.alias("rate"))
+    # The rate first: beside a new column of that name, it would take its memberships from there.
+    return members.withColumn("_rate", rate).select(id_col, *more, "n_tokens", named.alias("membership"), F.col("_rate").alias("rate"))
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
