@@ -10,13 +10,14 @@ no task holds an unbounded list.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indikit.llm.vectors import comparable, matrix, of_usual_length
+from indikit.llm.vectors import comparable, lengths, matrix
 from indikit.session import read_table
 
 #: Vectors from which centroids are made at most (those of smallest hash), and lists at most.
@@ -98,20 +99,21 @@ def nearest(rows: DataFrame, queries: Column, k: int = 20, width: int | None = N
     smaller id. A query visits lists up to ``ratio`` times as far away as its nearest, ``width`` at most.
     Unless given, ``width`` is 64 for up to 256 lists and grows with the root of their number, since
     true neighbours lie in ever more lists. A vector joins lists up to ``copies`` times as far, four at
-    most. Vectors that are null, zero, of an unusual length or hold a null or non-finite component, and
-    rows without id, take no part. Of equal
-    vectors only the ``k + 1`` smallest ids can be among anyone's nearest, so only these are kept.
-    Vectors of different lengths are searched by the largest inner product, too: a further
-    component makes all equally long, so that the nearest by distance are the largest by product.
+    most. Vectors that are null, zero or hold a null or non-finite component, and rows without id, take no
+    part; those with different numbers of components are searched apart. Of equal vectors only the
+    ``k + 1`` smallest ids can be among anyone's nearest, so only these are kept. A further component
+    makes all vectors equally long, so that the nearest by distance are the largest by product.
     """
+    own = rows.filter(F.col(id_col).isNotNull() & comparable(vector_col)).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), queries.alias("asking"))
+    found = [_nearest(own.filter(F.size("vector") == size), count, k, width, ratio, copies) for size, count in lengths(own, "vector").items()]
+    empty = rows.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
+    return (reduce(DataFrame.union, found) if found else empty).withColumnRenamed("id", id_col)
+
+
+def _nearest(rows: DataFrame, count: int, k: int, width: int | None, ratio: float, copies: float) -> DataFrame:
+    """The search among ``count`` vectors of one length (``id, vector, asking``)."""
     spark = rows.sparkSession
-    usable = rows.filter(F.col(id_col).isNotNull() & comparable(vector_col))
-    asking = usable.filter(queries).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    usable, _, count = of_usual_length(usable.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")), "vector")
-    answer = f"query_id long, rank int, `{id_col}` long, score double"
-    if not count:
-        return spark.createDataFrame([], answer)
-    asking = asking.join(usable.limit(1).select(F.size("vector").alias("size")), F.size("vector") == F.col("size")).select("id", "vector")
+    usable, asking = rows.select("id", "vector"), rows.filter("asking").select("id", "vector")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     longest = usable.agg(F.max(square)).first()[0]
     sample = matrix(usable.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"], np.float32)
@@ -176,7 +178,7 @@ def nearest(rows: DataFrame, queries: Column, k: int = 20, width: int | None = N
     found = found.groupBy("query_id", F.col("ids")[0].alias("first")).agg(F.first("ids").alias("ids"), F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     found = found.select("query_id", "score", F.explode("ids").alias("id")).filter("id != query_id").withColumn("rank", F.row_number().over(order))
-    return found.filter(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    return found.filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,13 +14,6 @@ def comparable(vector: str) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def of_usual_length(rows: DataFrame, vector: str) -> tuple[DataFrame, int, int]:
-    """The rows whose vector has the most frequent length, with that length and their number."""
-    found = rows.groupBy(F.size(vector).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size, count = (found["size"], found["count"]) if found else (0, 0)
-    return rows.filter(F.size(vector) == size), size, count
-
-
 def lengths(rows: DataFrame, vector: str) -> dict[int, int]:
     """How many rows have a vector of each length."""
     return {x["size"]: x["count"] for x in rows.groupBy(F.size(vector).alias("size")).count().orderBy("size").collect()}

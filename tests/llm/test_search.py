@@ -57,6 +57,13 @@ def test_neighbours_of_odd_rows(spark):
     assert neighbours.nearest(docs.filter("vec_id = 101"), F.lit(True)).count() == 0
 
 
+def test_neighbours_of_every_length(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(5)] + [(10, [2.0]), (11, [3.0]), (12, [2.0])]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    assert sorted(x[1:] for x in got if x.query_id == 10) == [(1, 11, 6.0), (2, 12, 4.0)]
+    assert [x.vec_id for x in sorted(got, key=lambda x: x.rank) if x.query_id == 1] == [4, 3, 2, 0]
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(archives, "BLOCK_LINES", 7)
     html = ["<p>Grüße</p>", "", None, "<p>other</p>\r\n\r\nWARC/1.1\r\n\r\n", "x" * 300_000]
