@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from indikit.llm.blocks import small_batches
 from indikit.llm.grams import text_buffers
@@ -34,6 +35,9 @@ _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 _SLICE = 1 << 20
 #: A space after a letter or digit and before a letter: a new token starts there whatever stands around.
 _WORD_START = re.compile(rb"(?<=[A-Za-z0-9]) (?=[A-Za-z])")
+#: White space in one run that tiktoken takes at most; it fails somewhat below a million.
+LONGEST_SPACE = 250_000
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONGEST_SPACE}}}")
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -73,13 +77,20 @@ class Codec:
         letters = _byte_letters()
         ranks = {bytes(letters[x] for x in token): k for token, k in model["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.definition, self.library = definition, None
         self.lengths = np.zeros(self.encoding.n_vocab, np.int64)
         for token, k in (ranks | {x.encode(): k for x, k in special.items()}).items():
             self.lengths[k] = len(token)
         self.chunk_tokens: Callable[[bytes], tuple] = lru_cache(CHUNKS_KEPT)(self._chunk_tokens)
 
     def _tokens(self, data: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(data.decode(), allowed_special="all")
+        text = data.decode()
+        if len(text) > LONGEST_SPACE and _LONG_SPACE.search(text):  # tiktoken can't split it; this library can, but slowly
+            self.library = self.library or Tokenizer.from_str(self.definition)
+            self.library.no_truncation()
+            self.library.no_padding()
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
 
     def _chunk_tokens(self, chunk: bytes) -> tuple[np.ndarray, np.ndarray, int | None, int | None]:
         """A chunk's tokens, where each ends, and the first and last word start with a token boundary."""

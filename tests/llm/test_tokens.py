@@ -44,6 +44,13 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
         assert got[k].decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_very_long_white_space(spark):
+    path, library = tokenizer("byte_bpe_50k.json")
+    texts = ["Some words. " + " " * 2_000_000 + "x and more", "\n" * 300_000 + "é", " a" * 300_000]
+    for row in bpe_codec.encode_documents(table(spark, texts), path, with_tokens=True).collect():
+        assert row.tokens == library.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
 def test_given_texts_equal_the_library(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     texts = {x.doc_id: x.text for x in docs.select("doc_id", "text").collect()}
