@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indikit.llm.blocks import small_batches
@@ -25,6 +25,8 @@ from indikit.session import read_table
 
 #: Labelled documents the model is fitted on at most: those of smallest hash.
 TRAINING_ROWS = 4_000
+#: Bytes of text it is fitted on at most: documents are taken by their hash until these are full.
+TRAINING_BYTES = 128_000_000
 VOCABULARY = 20_000
 SIZE = 48
 _RUNS = re.compile(r"[A-Z]+|[^\W\d_A-Z]+|\d+|([^\w\s])\1*")
@@ -131,11 +133,16 @@ def held_out(id_col: str) -> Column:
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows: int = TRAINING_ROWS) -> QualityModel | None:
     """Fit a model on at most ``rows`` labelled documents that are not held out; ``None`` without both labels.
 
-    Rows without an id, a label of 0 or 1, or a text are not used; of an id's labels the smallest counts.
+    Rows without an id, a label of 0 or 1, or a text are not used; of an id's labels the smallest counts,
+    and of its texts the one of smallest hash.
     """
     usable = labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull() & ~held_out(id_col))
     sample = usable.groupBy(id_col).agg(F.min(label_col).alias("label")).orderBy(F.xxhash64(id_col), id_col).limit(rows)
-    found = docs.select(id_col, text_col).filter(F.col(text_col).isNotNull()).join(F.broadcast(sample), id_col).select(F.col(text_col).alias("text"), "label").orderBy(F.xxhash64("text"), "label").toArrow()
+    # One text of each id, picked before anything is sorted: an id may have a third of all rows.
+    texts = docs.select(id_col, F.col(text_col).alias("text")).filter("text is not null").join(F.broadcast(sample), id_col)
+    texts = texts.groupBy(id_col).agg(F.min_by("text", F.xxhash64("text")).alias("text"), F.min("label").alias("label"))
+    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("text"), "label", id_col).rowsBetween(Window.unboundedPreceding, 0))
+    found = texts.withColumn("so_far", so_far).filter(F.col("so_far") <= TRAINING_BYTES).select("text", "label").toArrow()
     wanted = np.array(found["label"].to_pylist(), np.float64)
     return QualityModel(found["text"].to_pylist(), wanted) if len(set(wanted)) == 2 else None
 
