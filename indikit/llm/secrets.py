@@ -15,13 +15,14 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indikit.llm.blocks import small_batches
-from indikit.session import read_table
+from indikit.session import checkpoint_root, read_table
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -31,6 +32,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "format")
 #: Labelled credentials of each kind from which its format is learned, those of smallest hash.
 LABELLED = 2_000
+#: Characters of a credential that a format is learned from at most; longer ones are found by the patterns alone.
+LONGEST_LEARNED = 1_000
 _CLASSES = str.maketrans({x: c for c, letters in (("0", "0123456789"), ("a", "abcdefABCDEF"), ("z", "ghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ"), ("-", "+/_=.-")) for x in letters})
 
 
@@ -143,24 +146,30 @@ def learn_formats(docs: DataFrame, text_col: str = "text", labelled: int = LABEL
             found = {(kind, value) for text in batch.column(0) if text.is_valid for _, kind, _, value in pattern_spans(text.as_py())}
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int32()), pa.array([x[1] for x in found], pa.string())], names=["kind", "value"])
 
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    found = docs.select(text_col).mapInArrow(credentials, "kind int, value string").distinct()
+    checkpoint_root(docs.sparkSession)
+    short = F.length("value") <= LONGEST_LEARNED
+    found = docs.select(text_col).mapInArrow(credentials, "kind int, value string").filter(short).distinct().checkpoint()
+    # Each task cuts its credentials to the sample's size before they meet.
+    sample = [found.filter(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(labelled) for kind in range(3)]
     values: dict[int, list[str]] = {}
-    for row in found.filter(F.length("value") <= 1_000).withColumn("k", F.row_number().over(order)).filter(F.col("k") <= labelled).collect():
+    for row in reduce(DataFrame.union, sample).collect():
         values.setdefault(row.kind, []).append(row.value)
     return [infer_format(sorted(x)) for _, x in sorted(values.items()) if len(x) >= 20]
 
 
 def secret_spans(text: str, formats: list[Format]) -> list[tuple[int, int, int]]:
-    """Start, place in ``KINDS`` and end of all secrets; those found by likelihood overlap no pattern's."""
+    """Start, place in ``KINDS`` and end of all secrets.
+
+    Every candidate is scored but for those that lie within a pattern's span; one that reaches beyond it,
+    as a longer credential does, is listed beside it.
+    """
     spans = [x[:3] for x in pattern_spans(text)]
     if formats:
         taken = list(spans)
         for m in CANDIDATE.finditer(text):
-            value = m[0]
-            if value.isalpha() or value.isdigit() or any(a < m.end() and m.start() < b for a, _, b in taken):
+            if any(a <= m.start() and m.end() <= b for a, _, b in taken):
                 continue
-            if any(x.fits(value) for x in formats):
+            if any(x.fits(m[0]) for x in formats):
                 spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 

@@ -41,6 +41,27 @@ def test_formats_learned_from_credentials_find_others(spark):
     assert secrets.learn_formats(docs.filter("doc_id > 400")) == []
 
 
+def test_credentials_beyond_a_pattern_are_found_whole(spark):
+    rng = random.Random(5)
+    key = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    credential = lambda: key("GHIJKLMN", 18) + key("0123456789abcdef", 24) + key("GHIJKLMN", 18)
+    docs = spark.createDataFrame([(k, f"token = {credential()}") for k in range(200)], "doc_id long, text string")
+    whole = credential()
+    spans = secrets.secret_spans(f"see {whole} there", secrets.learn_formats(docs))
+    assert (22, 2, 46) in spans and (4, 3, 64) in spans
+
+
+def test_training_takes_one_text_of_each_id(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(quality, "QualityModel", lambda texts, labels: taken.append(len(texts)))
+    rows = [(1, f"text {k}") for k in range(3_000)] + [(k, "some text") for k in range(2, 60)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(1, 60)], "doc_id long, quality int")
+    quality.train(spark.createDataFrame(rows, "doc_id long, text string"), labels, rows=40)
+    monkeypatch.setattr(quality, "TRAINING_BYTES", 100)
+    quality.train(spark.createDataFrame(rows, "doc_id long, text string"), labels, rows=40)
+    assert taken[0] == 40 and taken[1] in (10, 11)
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scored = quality.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").filter("held_out")
@@ -86,6 +107,15 @@ def test_rates_within_bounds_come_as_near_as_they_can(spark):
     assert np.allclose(got, [1, 0.05, 0.1], atol=1e-4)
 
 
+def test_memberships_agree_with_held_out_labels(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{x}.parquet") for x in ("documents", "labels"))
+    apart = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = mixing.with_posteriors(docs, labels.filter(~apart)).join(labels.filter(apart), "doc_id").filter("toxic = 0 and quality is not null")
+    right = F.when(F.col("quality") == 1, F.col("membership")[0]).otherwise(F.col("membership")[1]) > 0.5
+    good, bad = (found.filter(F.col("quality") == x).agg(F.avg(right.cast("int"))).first()[0] for x in (1, 0))
+    assert good > 0.95 and bad > 0.7
+
+
 def test_rates_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (None, ""), (3, "word " * 20_000), (3, "word " * 20_000)], "doc_id long, text string")
     labels = spark.createDataFrame([(3, 1, 0), (3, 1, 0), (None, 0, 0), (4, None, None)], "doc_id long, quality int, toxic int")
