@@ -15,10 +15,20 @@ from indikit.llm import bpe_codec, mixing, near_copies, quality, secrets
 from indikit.session import read_table, scratch_dir
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` is called so."""
+    taken = {x.lower() for x in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).filter("predicted = 1").select(docs.columns)
+    own = {x: unused_name(docs, f"own_{x}") for x in docs.columns if x.lower() in ("score", "predicted")}
+    scored = quality.score_quality(docs.withColumnsRenamed(own), model).filter("predicted = 1").drop("score", "predicted")
+    return scored.withColumnsRenamed({new: old for old, new in own.items()}).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +36,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Rows that share an id but not their text are documents of their own.
     """
-    own = ["doc_id", "text_key"]
-    others = near_copies.grouped_texts(docs).filter("not is_first").select(F.col("id").alias("doc_id"), "text_key")
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    key = unused_name(docs, "text_key")
+    own = ["doc_id", key]
+    others = near_copies.grouped_texts(docs).filter("not is_first").select(F.col("id").alias("doc_id"), F.col("text_key").alias(key))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
     distinct = keyed.filter("doc_id is not null").dropDuplicates(own).unionByName(keyed.filter("doc_id is null"))
     return distinct.join(others, own, "left_anti").select(docs.columns)
 
@@ -41,9 +52,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains that have more than their share of tokens; documents of mostly clean prose all stay."""
-    own = ["doc_id", "text_key"]
-    docs, columns = docs.withColumn("text_key", F.xxhash64("text")), docs.columns
-    rates = mixing.mix(docs.filter("doc_id is not null"), read_table(spark, sf_dir, "labels"), {"prose": 0.98, "junk": 0.01, "toxic": 0.01}, once="prose", more=["text_key"])
+    key = unused_name(docs, "text_key")
+    own = ["doc_id", key]
+    docs, columns = docs.withColumn(key, F.xxhash64("text")), docs.columns
+    rates = mixing.mix(docs.filter("doc_id is not null"), read_table(spark, sf_dir, "labels"), {"prose": 0.98, "junk": 0.01, "toxic": 0.01}, once="prose", more=[key])
     chance = F.pmod(F.xxhash64(*own), F.lit(1_000_000)) / 1_000_000
     left_out = rates.filter(F.col("rate") <= chance).select(own).distinct()
     return docs.join(left_out, own, "left_anti").select(columns)
