@@ -120,3 +120,15 @@ def test_mixing_judges_texts_that_share_an_id_each(spark):
     rows = [(k, text(k % 2, k)) for k in range(200)] + [(999, text(k % 2, k)) for k in range(200, 400)]
     kept = corpus_pipeline.mix_domains(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).filter("doc_id = 999").collect()
     assert sum(x.text.startswith("clean") for x in kept) == 100 and len(kept) < 150
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    # Made-up texts.
+    folder = scratch_dir(spark, "names")
+    spark.createDataFrame([(k, k % 2, 0) for k in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    text = lambda k: " ".join(f"{('junk', 'Clean')[k % 2]}{x % 7}" for x in range(20 + k))
+    docs = spark.createDataFrame([(k, text(k), "a", k, 0.5) for k in range(40)], "doc_id long, text string, text_key string, Score int, predicted double")
+    for stage in (corpus_pipeline.keep_good_texts, corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.mix_domains):
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and kept.schema == docs.schema
+        assert all(x.text_key == "a" and x.Score == x.doc_id and x.predicted == 0.5 for x in kept.collect())
