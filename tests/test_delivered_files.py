@@ -117,6 +117,18 @@ def test_survey_files_in_both_header_orders(spark, tmp_path):
     assert got == [("nl00", "social_rent", "very_happy", "2024", 0), ("pv31", None, "so_so", "2024", 12)]
 
 
+def test_workbook_rows_leave_the_decoding_task_whole(spark, tmp_path):
+    text = lambda x: f'<c t="inlineStr"><is>{x}</is></c>'
+    head = text("<t>Gemeente</t>") + text("<t>Aantal</t>") + text("<t>Gemeente</t>")
+    rows = f'<row>{head}</row><row>{text("<r><t>Nieuw</t></r><r><t>stad</t></r>")}<c><v>7</v></c></row><row/><row>{text("<r><t>Oud</t></r>")}<c/>{text("<t>x</t>")}</row>'
+    _workbook(tmp_path / "lijst.xlsx", rows)
+    table = read_sheet_tables(spark, str(tmp_path), {"Aantal": "aantal", "Gemeente": "gemeente"})
+    assert sorted(map(tuple, table.collect())) == [("lijst.xlsx", 1, "7", "Nieuwstad"), ("lijst.xlsx", 3, None, "Oud")]
+    # A shuffle or a stored copy of single cells would be many times the size of the workbooks.
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "ExistingRDD" not in plan
+
+
 def test_shortage_workbook_without_layout_is_named(spark):
     cells = spark.createDataFrame([("tekort_2031.xlsx", "Blad1", 0, 0, "x")], "source_file string, sheet string, row_no int, col_no int, value string")
     with pytest.warns(NoLayoutWarning, match="tekort_2031.xlsx"):
