@@ -57,8 +57,24 @@ NBHD_REGIONS_SCHEMA = "bu_code string, bu_naam string, gm_code string, gm_naam s
 MUNICIPAL_MEASURES = ("lbm", "fys", "vrz")
 
 
-def _file_stream(spark: SparkSession, schema: str, input_dir: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(input_dir)
+#: Bytes of input of one micro-batch where the number of files doesn't say how much there is to do.
+BATCH_BYTES = 1 << 30
+
+
+def _file_stream(spark: SparkSession, schema: str, input_dir: str, files_per_batch: int | None) -> DataFrame:
+    """Arriving parquet files, ``files_per_batch`` at a time, or without it as many as make up ``BATCH_BYTES``."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(input_dir)
+
+
+def _with_delivery(stream: DataFrame) -> DataFrame:
+    return stream.withColumn("_delivery", F.struct("_metadata.file_modification_time", "_metadata.file_path"))
+
+
+def _last_delivered(rows: DataFrame) -> DataFrame:
+    """Each source file's rows from the last input file that holds it, if one batch has several."""
+    last = rows.groupBy("source_file").agg(F.max("_delivery").alias("_delivery"))
+    return rows.join(last, ["source_file", "_delivery"], "left_semi").drop("_delivery")
 
 
 def _run(stream: DataFrame, checkpoint_dir: str, batch: Callable[[DataFrame, int], None], wait: bool) -> StreamingQuery:
@@ -74,7 +90,7 @@ def _run(stream: DataFrame, checkpoint_dir: str, batch: Callable[[DataFrame, int
 
 
 def run_form_indicator_stream(
-    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 4, wait: bool = True
+    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None, wait: bool = True
 ) -> StreamingQuery:
     """Keep first form values per file, code and month current as export files arrive.
 
@@ -84,10 +100,10 @@ def run_form_indicator_stream(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.drop(STEWARD_COLUMN)
-        append_version(form_indicators(rows), output_dir, batch_id, ["source_file"])
+        rows = _last_delivered(df.drop(STEWARD_COLUMN))
+        append_version(form_indicators(rows), output_dir, batch_id)
 
-    return _run(_file_stream(spark, FORM_ENTRIES_SCHEMA, input_dir, files_per_batch), checkpoint_dir, batch, wait)
+    return _run(_with_delivery(_file_stream(spark, FORM_ENTRIES_SCHEMA, input_dir, files_per_batch)), checkpoint_dir, batch, wait)
 
 
 def read_form_indicator_output(spark: SparkSession, output_dir: str) -> DataFrame:
