@@ -202,7 +202,7 @@ def read_score_means_output(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def run_score_files(
     spark: SparkSession, input_dir: str, code_fixes: DataFrame, nbhd_regions: DataFrame, output_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 4, wait: bool = True, province: str = FOCUS_PROVINCE, years: Sequence[int] = ROLLUP_YEARS,
+    files_per_batch: int | None = None, wait: bool = True, province: str = FOCUS_PROVINCE, years: Sequence[int] = ROLLUP_YEARS,
 ) -> StreamingQuery:
     """Sums and counts of every score per score file, region and year, so that a file can be taken back later.
 
@@ -211,11 +211,11 @@ def run_score_files(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        members = province_scores(df, code_fixes, nbhd_regions, province).filter(F.col("jaar").isin(list(years)))
+        members = province_scores(_last_delivered(df), code_fixes, nbhd_regions, province).filter(F.col("jaar").isin(list(years)))
         sums = [f(x).alias(f"{x}_{name}") for x in ROLLUP_MEASURES.values() for name, f in (("sum", F.sum), ("n", F.count))]
         append_version(members.groupBy(*SCORE_FILE_KEYS).agg(*sums), output_dir, batch_id)
 
-    return _run(_file_stream(spark, SCORE_ROWS_SCHEMA, input_dir, files_per_batch), checkpoint_dir, batch, wait)
+    return _run(_with_delivery(_file_stream(spark, SCORE_ROWS_SCHEMA, input_dir, files_per_batch)), checkpoint_dir, batch, wait)
 
 
 def read_score_files_output(spark: SparkSession, output_dir: str, score_files: DataFrame, region_codes: DataFrame) -> DataFrame:
