@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,17 @@ def null_profile(df: DataFrame, group_col: str, columns: Sequence[str]) -> DataF
     return df.groupBy(group_col).agg(*aggs)
 
 
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for a whole row, so that comparing rows never moves their texts.
+
+    Equal rows have equal fingerprints (nulls equal). For two different rows among a billion to share
+    both hashes is as likely as one in 10^20.
+    """
+    cells = [F.col(f"`{c}`") for c in columns]
+    nulls = [x.isNull() for x in cells]  # a hash alone passes over nulls
+    return [F.xxhash64(*cells, *nulls).alias("_hash"), F.xxhash64(F.lit("other"), *nulls, *reversed(cells)).alias("_other_hash")]
+
+
 def repeated_rows(df: DataFrame, ignore: Sequence[str] = (), copy_key: Sequence[str] = ()) -> DataFrame:
     """One row: ``n_rows``, ``n_distinct`` (over all columns but ``ignore``; nulls equal) and ``n_extra``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from indikit.functions.numbers import to_double
 from indikit.operators.checks import require_columns
 from indikit.operators.lookups import bounded_broadcast
+from indikit.operators.profiles import row_fingerprint
 from indikit.operators.stages import Watch, unwatched
 from indikit.session import read_table
 from indikit.sources.workbooks import read_sheet_tables
@@ -232,14 +233,14 @@ def approx_distinct_plans(projects: DataFrame, lg_k: int = 16) -> DataFrame:
 def project_row_checks(projects: DataFrame, region_codes: DataFrame) -> DataFrame:
     """Per project file: rows, unmapped COROP names, null counts and repeated rows.
 
-    A row is repeated if it equals an earlier one in every column. Equal rows are counted
-    before the shuffle, so each task sends a row once.
+    A row is repeated if it equals an earlier one in every column. Rows are compared by
+    their fingerprints, so the shuffle holds no other text than the file name.
     """
     corops = bounded_broadcast(
         region_codes.filter(F.col("level") == "corop").select(F.col("name").alias("_corop_name")).distinct()
     )
     flagged = projects.join(corops, projects["corop"] == corops["_corop_name"], "left")
-    per_plan = flagged.groupBy(*projects.columns).agg(
+    per_plan = flagged.groupBy("source_file", *row_fingerprint(projects.columns)).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_corop_name").isNull()).alias("unmapped"),
         F.count_if(F.col("aantal_toevoegingen").isNull()).alias("null_added"),
