@@ -30,13 +30,13 @@ def repeated_rows(df: DataFrame, ignore: Sequence[str] = (), copy_key: Sequence[
     """One row: ``n_rows``, ``n_distinct`` (over all columns but ``ignore``; nulls equal) and ``n_extra``.
 
     Rows are grouped with map-side combining, then the group sizes are summed: one job,
-    one shuffle. Without ``copy_key`` the grouping is over every compared column. A
+    one shuffle. Without ``copy_key`` the fingerprints of all compared columns are grouped. A
     ``copy_key`` names columns on which equal rows are known to be copies of each
     other; distinct rows are then exactly the distinct keys, so only the key columns
     are read and shuffled, never the wide text columns of the row.
     """
-    cols = list(copy_key) or [c for c in df.columns if c not in set(ignore)]
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+    cols = [F.col(f"`{c}`") for c in copy_key] or row_fingerprint([c for c in df.columns if c not in set(ignore)])
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct"),

@@ -78,3 +78,14 @@ def _plan(df) -> str:
     with contextlib.redirect_stdout(out):
         df.explain(extended=True)
     return out.getvalue()
+
+
+def test_rows_are_compared_without_shuffling_their_texts(spark):
+    from indikit.operators.profiles import repeated_rows
+
+    long = "x" * 1000
+    rows = [("a", None, long), (None, "a", long), ("a", None, long), ("a", "", long), ("", "a", long)]
+    report = repeated_rows(spark.createDataFrame(rows, "p string, q string, note string"))
+    assert tuple(report.first()) == (5, 4, 1)
+    shuffled = [x for x in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
+    assert shuffled and not any("note" in x for x in shuffled)
