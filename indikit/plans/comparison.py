@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indikit.functions.text import clean_region_name
 from indikit.operators.lookups import province_neighbourhoods
+from indikit.operators.nearest import nearest_points
 from indikit.plans.construction import with_file_period
 from indikit.plans.liveability import _SCORE_CTES, FOCUS_PROVINCE, corrected_scores
 from indikit.plans.statistics import _CLEAN, POPULATION_WHOLE_YEARS_SQL, population_whole_years
@@ -18,8 +17,8 @@ from indikit.session import checkpoint_root, read_table
 ALIKE_BY = ("won", "fys", "soc", "onv", "vrz")
 #: Distances closer than this are equal.
 SAME_DISTANCE = 1e-9
-#: Neighbourhoods, and those that neighbours are sought for, in one task at most.
-ROWS_TOGETHER, ASKED_TOGETHER = 50_000, 2_000
+#: Neighbourhoods that are compared with each other at once.
+ROWS_TOGETHER = 2_000
 
 
 def dwellings_and_population(projects: DataFrame, source_files: DataFrame, records: DataFrame) -> DataFrame:
@@ -45,38 +44,23 @@ def dwellings_and_population(projects: DataFrame, source_files: DataFrame, recor
 def similar_neighbourhoods(scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, province: str = FOCUS_PROVINCE, year: int = 2024, k: int = 10) -> DataFrame:
     """For each neighbourhood of ``province`` the ``k`` of the whole country whose mean scores are nearest.
 
-    Every neighbourhood with all five scores is compared, in blocks of bounded size; of each block only the
-    nearest leave the task. Equal distances go by code. ``lbm_difference`` is positive where the similar
-    neighbourhood scores better overall.
+    Every neighbourhood with all five scores is a candidate, but only those in reach are compared. Neighbourhoods
+    with the same scores are compared as one, which its first ``k + 1`` codes then stand for. Equal distances go by
+    code. ``lbm_difference`` is positive where the similar neighbourhood scores better overall.
     """
     rows = corrected_scores(scores.filter(F.col("jaar") == year), code_fixes)
     means = rows.groupBy("bu_code").agg(*(F.avg(x).alias(x) for x in (*ALIKE_BY, "lbm"))).dropna(subset=list(ALIKE_BY))
-    means = means.join(nbhd_regions.select("bu_code").distinct(), "bu_code", "left_semi")
+    means = means.join(nbhd_regions.select("bu_code").distinct(), "bu_code", "left_semi").filter(" and ".join(f"abs({x}) < double('infinity')" for x in ALIKE_BY))
+    own = province_neighbourhoods(nbhd_regions, province).select("bu_code", F.lit(True).alias("asked"))
     checkpoint_root(scores.sparkSession)
-    means = means.checkpoint()
-    asked = means.join(province_neighbourhoods(nbhd_regions, province), "bu_code", "left_semi").toDF(*means.columns)
-    row_blocks, ask_blocks = -(-means.count() // ROWS_TOGETHER) or 1, -(-asked.count() // ASKED_TOGETHER) or 1
-    own = lambda n: F.pmod(F.xxhash64("bu_code"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    sent = lambda table, row_block, ask_block: table.withColumn("row_block", row_block).withColumn("ask_block", ask_block)
-    keys = ["row_block", "ask_block"]
-    schema = "bu_code string, similar_bu_code string, distance double, lbm_difference double"
-
-    def nearest(asks: pa.Table, others: pa.Table) -> pa.Table:
-        numbers = lambda table, x: table[x].to_numpy().astype(float)
-        codes, found = others["bu_code"].to_numpy(), []
-        for at in range(0, len(asks) if len(others) else 0, 100):
-            part = asks.slice(at, 100)
-            away = sum((numbers(part, x)[:, None] - numbers(others, x)) ** 2 for x in ALIKE_BY) ** 0.5
-            away[part["bu_code"].to_numpy()[:, None] == codes] = np.inf
-            last = min(k, len(codes)) - 1
-            row, column = np.nonzero((away <= np.partition(away, last, axis=1)[:, last, None] + 1000 * SAME_DISTANCE) & np.isfinite(away))
-            better = numbers(others, "lbm")[column] - numbers(part, "lbm")[row]
-            found.append(pa.table([part["bu_code"].take(pa.array(row)), pa.array(codes[column], pa.string()), away[row, column], pa.array(better, from_pandas=True)], names=names))
-        return pa.concat_tables(found) if found else pa.table([pa.array([], x) for x in (pa.string(), pa.string(), pa.float64(), pa.float64())], names=names)
-
-    names = [x.split()[0] for x in schema.split(", ")]
-    pairs = sent(asked, every(row_blocks), own(ask_blocks)).groupBy(*keys).cogroup(sent(means, own(row_blocks), every(ask_blocks)).groupBy(*keys)).applyInArrow(nearest, schema)
+    means = means.join(own, "bu_code", "left").fillna(False, "asked").checkpoint()
+    spots = means.groupBy(*ALIKE_BY).agg(F.min("bu_code").alias("spot"), F.bool_or("asked").alias("asked"))
+    near = nearest_points(spots, "spot", ALIKE_BY, k + 1, 1000 * SAME_DISTANCE, ROWS_TOGETHER)
+    at_spot = means.join(spots.drop("asked"), list(ALIKE_BY))
+    asked = at_spot.filter("asked").select("spot", "bu_code", F.col("lbm").alias("own_lbm"))
+    first = F.row_number().over(Window.partitionBy("spot").orderBy("bu_code"))
+    others = at_spot.withColumn("_n", first).filter(F.col("_n") <= k + 1).select(F.col("spot").alias("near"), F.col("bu_code").alias("similar_bu_code"), "lbm")
+    pairs = near.join(asked, "spot").join(others, "near").filter("bu_code != similar_bu_code").withColumn("lbm_difference", F.col("lbm") - F.col("own_lbm"))
     by_distance = Window.partitionBy("bu_code").orderBy("distance")
     further = F.col("distance") - F.lag("distance").over(by_distance) >= SAME_DISTANCE
     pairs = pairs.withColumn("further", F.coalesce(further, F.lit(False)).cast("int")).withColumn("step", F.sum("further").over(by_distance))

@@ -49,3 +49,14 @@ def test_ties_copies_and_small_blocks(spark, monkeypatch):
     assert_same_rows(cp.similar_neighbourhoods(*args).collect(), wanted)
     monkeypatch.setattr(cp, "ROWS_TOGETHER", 2)
     assert_same_rows(cp.similar_neighbourhoods(*args, k=2).collect(), wanted[:2])
+
+
+def test_many_neighbourhoods_with_the_same_scores(spark):
+    # Made-up scores: all but the last are alike.
+    codes = [f"B{k:02}" for k in range(40)]
+    scores = [(x, 2024, float(k), 0.5, 0.0, 0.0, 0.0, 1.0 if x == "B39" else 0.0) for k, x in enumerate(codes)]
+    regions = [(x, x, "gm1", "x", "y", "pv31" if x in ("B00", "B20", "B39") else "pv20", k) for k, x in enumerate(codes)]
+    fixes = spark.createDataFrame([], "buurt_code string, buurt_code_correctie string, sheet_row int")
+    got = cp.similar_neighbourhoods(spark.createDataFrame(scores, SCORES), fixes, spark.createDataFrame(regions, REGIONS), k=2).collect()
+    assert_same_rows(got, [("B00", 1, "B01", 0.0, 1.0), ("B00", 2, "B02", 0.0, 2.0), ("B20", 1, "B00", 0.0, -20.0),
+                           ("B20", 2, "B01", 0.0, -19.0), ("B39", 1, "B00", 1.0, -39.0), ("B39", 2, "B01", 1.0, -38.0)])
