@@ -61,10 +61,10 @@ MUNICIPAL_MEASURES = ("lbm", "fys", "vrz")
 BATCH_BYTES = 1 << 30
 
 
-def _file_stream(spark: SparkSession, schema: str, input_dir: str, files_per_batch: int | None) -> DataFrame:
-    """Arriving parquet files, ``files_per_batch`` at a time, or without it as many as make up ``BATCH_BYTES``."""
+def _file_stream(spark: SparkSession, schema: str, input_dir: str, files_per_batch: int | None, kind: str = "parquet") -> DataFrame:
+    """Arriving files, ``files_per_batch`` at a time, or without it as many as make up ``BATCH_BYTES``."""
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
-    return spark.readStream.schema(schema).option(*limit).parquet(input_dir)
+    return spark.readStream.schema(schema).option(*limit).format(kind).load(input_dir)
 
 
 def _with_delivery(stream: DataFrame) -> DataFrame:
@@ -124,16 +124,23 @@ def run_project_deliveries(
 ) -> StreamingQuery:
     """Recompute construction KPIs per delivered projects file; its period's rows replace earlier ones.
 
-    Processed deliveries are recorded by the stream checkpoint and in
+    ``input_dir`` receives the announcements of ``announce_delivery``, so a delivery is taken as a whole
+    however many files hold it. Processed deliveries are recorded by the stream checkpoint and in
     ``<output_dir>/_deliveries`` (source files per batch).
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        append_version(construction_kpis(df, source_files), output_dir, batch_id, ["period"])
-        delivered = df.select("source_file").distinct()
+        rows = df.sparkSession.read.schema(PROJECTS_SCHEMA).parquet(*[x.value for x in df.collect()])
+        append_version(construction_kpis(rows, source_files), output_dir, batch_id, ["period"])
+        delivered = rows.select("source_file").distinct()
         append_version(delivered, f"{output_dir.rstrip('/')}/_deliveries", batch_id)
 
-    return _run(_file_stream(spark, PROJECTS_SCHEMA, input_dir, files_per_batch), checkpoint_dir, batch, wait)
+    return _run(_file_stream(spark, "value string", input_dir, files_per_batch, "text"), checkpoint_dir, batch, wait)
+
+
+def announce_delivery(spark: SparkSession, folder: str, announcement: str) -> None:
+    """Say in a small text file, in the new folder ``announcement``, that all parquet files of a delivery are in ``folder``."""
+    spark.range(1).select(F.lit(folder).alias("value")).coalesce(1).write.text(announcement)
 
 
 def read_kpi_output(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -23,3 +23,24 @@ def test_score_file_read_twice_in_one_batch_counts_once(spark, tmp_path):
         spark.createDataFrame([("a.csv", "BU1", 2020, value, value, value)], jobs.SCORE_ROWS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
     jobs.run_score_files(spark, f"{tmp_path}/in", fixes, regions, f"{tmp_path}/out", f"{tmp_path}/ckpt", years=(2020,))
     assert [(x.lbm_sum, x.lbm_n) for x in spark.read.parquet(f"{tmp_path}/out").collect()] == [(5.0, 1)]
+
+
+def test_project_delivery_of_many_files_is_taken_as_a_whole(spark, tmp_path):
+    # Made-up projects: 2024 is delivered twice, the second time with other numbers, after a stop.
+    files = spark.createDataFrame([("a.xlsx", "2024"), ("b.xlsx", "2025")], "source_file string, period string")
+
+    def deliver(name, source, added):
+        rows = [(k, source, "Dorp", "Noord-Heuvelland", "x", added, 1, "Koop", "Duur", "x", "x", None) for k in range(8)]
+        spark.createDataFrame(rows, jobs.PROJECTS_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/files/{name}")
+        jobs.announce_delivery(spark, f"{tmp_path}/files/{name}", f"{tmp_path}/in/{name}")
+
+    def gross():
+        jobs.run_project_deliveries(spark, f"{tmp_path}/in/*", files, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+        return sorted((x.period, x.value) for x in jobs.read_kpi_output(spark, f"{tmp_path}/out").collect() if x.indicator == "d_40a")
+
+    deliver("1", "a.xlsx", 10)
+    deliver("2", "b.xlsx", 20)
+    assert gross() == [(2024, 80.0), (2025, 160.0)]
+    deliver("3", "a.xlsx", 30)
+    assert gross() == [(2024, 240.0), (2025, 160.0)]
+    assert committed_versions(spark, f"{tmp_path}/out") == {0, 1, 2}
