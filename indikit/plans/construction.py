@@ -105,6 +105,11 @@ def kpis_by(
     )
 
 
+def summed_projects(projects: DataFrame) -> DataFrame:
+    """Dwellings added up per file, COROP name and price class: fewer rows that give the same ``construction_kpis``."""
+    return projects.groupBy("source_file", "corop", "prijsklasse").agg(*[F.sum(x).alias(x) for x in ("aantal_toevoegingen", "aantal_onttrekkingen")])
+
+
 def construction_kpis(
     projects: DataFrame,
     source_files: DataFrame,

@@ -41,6 +41,7 @@ ROLLUP_YEARS = (2014, 2018, 2020, 2022, 2024)
 # Indicator code -> score column averaged for it.
 ROLLUP_MEASURES = {"mo_10a": "lbm", "d_39a": "fys", "d_39aa": "vrz"}
 SCORE_COLUMNS = ("lbm", "won", "fys", "soc", "onv", "vrz")
+SCORE_FILE_KEYS = ["source_file", "corop_naam", "jaar"]
 
 
 def corrected_scores(
@@ -147,6 +148,25 @@ def liveability_rollup(
     ))
 
 
+def score_file_sums(
+    scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, province: str = FOCUS_PROVINCE, years: Sequence[int] = ROLLUP_YEARS
+) -> DataFrame:
+    """Sums and counts of every score per score file, COROP region of ``province`` and year."""
+    members = province_scores(scores, code_fixes, nbhd_regions, province).filter(F.col("jaar").isin(list(years)))
+    sums = [f(x).alias(f"{x}_{name}") for x in ROLLUP_MEASURES.values() for name, f in (("sum", F.sum), ("n", F.count))]
+    return members.groupBy(*SCORE_FILE_KEYS).agg(*sums)
+
+
+def score_file_means(sums: DataFrame, score_files: DataFrame, region_codes: DataFrame) -> DataFrame:
+    """The rows of ``liveability_rollup`` from ``score_file_sums``, without the files that a row of ``score_files`` replaces."""
+    replaced = score_files.select(F.col("replaces_file").alias("source_file"))
+    mean = lambda x: F.try_divide(F.sum(f"{x}_sum"), F.sum(f"{x}_n"))
+    means = sums.join(replaced, "source_file", "left_anti").groupBy("corop_naam", "jaar").agg(*[mean(x).alias(ind) for ind, x in ROLLUP_MEASURES.items()])
+    long = means.unpivot(["corop_naam", "jaar"], list(ROLLUP_MEASURES), "indicator", "value")
+    coded = name_to_code(long, F.col("corop_naam"), region_codes, "geoitem")
+    return coded.select("indicator", "geoitem", F.lit("corop_id").alias("geolevel"), F.col("jaar").cast("int").alias("period"), "value")
+
+
 def liveability_rollup_chained(
     scores: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, region_codes: DataFrame
 ) -> DataFrame:

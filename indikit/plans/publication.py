@@ -12,12 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indikit.plans.construction import construction_rows
+from indikit.plans.construction import construction_rows, summed_projects
 from indikit.plans.facts import complete_facts, joined_facts
 from indikit.plans.forms import form_indicators
-from indikit.plans.liveability import liveability_rollup
+from indikit.plans.liveability import score_file_means, score_file_sums
 from indikit.plans.statistics import area_per_thousand
 from indikit.plans.survey import survey_satisfaction_shares
+from indikit.session import checkpoint_root
 from indikit.sinks.publish import FACT_COLUMNS
 from indikit.sinks.versions import VERSION, append_version, committed_rows, committed_versions
 
@@ -25,23 +26,28 @@ from indikit.sinks.versions import VERSION, append_version, committed_rows, comm
 SAME_VALUE = 1e-9
 
 
+def sums_of_files(score_rows: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, projects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scores and dwellings added up per delivered file and stored, so that no run reads the rows again."""
+    checkpoint_root(projects.sparkSession)
+    return score_file_sums(score_rows, code_fixes, nbhd_regions).checkpoint(), summed_projects(projects).checkpoint()
+
+
 def facts_before(
-    day: date, score_rows: DataFrame, score_files: DataFrame, code_fixes: DataFrame, nbhd_regions: DataFrame, region_codes: DataFrame,
-    survey_answers: DataFrame, stat_records: DataFrame, history: DataFrame, projects: DataFrame, source_files: DataFrame, form_entries: DataFrame,
+    day: date, score_sums: DataFrame, project_sums: DataFrame, score_files: DataFrame, region_codes: DataFrame,
+    survey_answers: DataFrame, stat_records: DataFrame, history: DataFrame, source_files: DataFrame, form_entries: DataFrame,
 ) -> DataFrame:
     """The complete facts from what arrived before ``day``, as if later files didn't exist.
 
-    Rows of a score file that another one has replaced by then don't count.
+    The first two tables are those of ``sums_of_files``. A score file that another one has replaced by then doesn't count.
     """
     start = F.lit(day).cast("timestamp")
     arrived = lambda rows, column: rows.filter(F.col(column) < start)
     files, scored = arrived(source_files, "delivered_at"), arrived(score_files, "delivered_at")
-    current = scored.join(scored.select(F.col("replaces_file").alias("source_file")), "source_file", "left_anti").select("source_file")
-    live = liveability_rollup(score_rows.join(current, "source_file", "left_semi"), code_fixes, nbhd_regions, region_codes, check_members=False)
+    live = score_file_means(score_sums.join(scored, "source_file", "left_semi"), scored, region_codes)
     delivered_history = history if not files.filter("kind = 'history'").isEmpty() else history.limit(0)
     return complete_facts(joined_facts(
         live, survey_satisfaction_shares(survey_answers, region_codes), area_per_thousand(arrived(stat_records, "fetched_at"), region_codes),
-        construction_rows(delivered_history, projects, files), form_indicators(arrived(form_entries, "received_at")),
+        construction_rows(delivered_history, project_sums, files), form_indicators(arrived(form_entries, "received_at")),
     ))
 
 

@@ -31,7 +31,7 @@ from indikit.operators.checks import STEWARD_COLUMN
 from indikit.operators.lookups import corrected_parents, correction_map, current_neighbourhoods, name_to_code
 from indikit.plans.construction import construction_kpis
 from indikit.plans.forms import form_indicators
-from indikit.plans.liveability import FOCUS_PROVINCE, ROLLUP_MEASURES, ROLLUP_YEARS, province_scores
+from indikit.plans.liveability import FOCUS_PROVINCE, ROLLUP_MEASURES, ROLLUP_YEARS, SCORE_FILE_KEYS, province_scores, score_file_means, score_file_sums
 from indikit.plans.statistics import area_per_thousand
 from indikit.sinks.versions import append_version, committed_rows, committed_versions, latest_rows, next_version
 from indikit.sources.stat_pages import PAGE_SCHEMA
@@ -50,7 +50,6 @@ PROJECTS_SCHEMA = (
 SCORES_SCHEMA = "bu_code string, jaar int, lbm double, won double, fys double, soc double, onv double, vrz double"
 
 SCORE_ROWS_SCHEMA = "source_file string, bu_code string, jaar int, lbm double, fys double, vrz double"
-SCORE_FILE_KEYS = ["source_file", "corop_naam", "jaar"]
 
 CODE_FIXES_SCHEMA = "buurt_code string, buurt_code_correctie string, sheet_row long"
 NBHD_REGIONS_SCHEMA = "bu_code string, bu_naam string, gm_code string, gm_naam string, corop_naam string, prov_code string, sheet_row long"
@@ -218,9 +217,7 @@ def run_score_files(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        members = province_scores(_last_delivered(df), code_fixes, nbhd_regions, province).filter(F.col("jaar").isin(list(years)))
-        sums = [f(x).alias(f"{x}_{name}") for x in ROLLUP_MEASURES.values() for name, f in (("sum", F.sum), ("n", F.count))]
-        append_version(members.groupBy(*SCORE_FILE_KEYS).agg(*sums), output_dir, batch_id)
+        append_version(score_file_sums(_last_delivered(df), code_fixes, nbhd_regions, province, years), output_dir, batch_id)
 
     return _run(_with_delivery(_file_stream(spark, SCORE_ROWS_SCHEMA, input_dir, files_per_batch)), checkpoint_dir, batch, wait)
 
@@ -230,12 +227,7 @@ def read_score_files_output(spark: SparkSession, output_dir: str, score_files: D
     if not next_version(spark, output_dir):
         return spark.createDataFrame([], "indicator string, geoitem string, geolevel string, period int, value double")
     sums = latest_rows(spark, output_dir, ["source_file"], distinct=False).dropDuplicates(SCORE_FILE_KEYS)
-    replaced = score_files.select(F.col("replaces_file").alias("source_file"))
-    mean = lambda x: F.try_divide(F.sum(f"{x}_sum"), F.sum(f"{x}_n"))
-    means = sums.join(replaced, "source_file", "left_anti").groupBy("corop_naam", "jaar").agg(*[mean(x).alias(ind) for ind, x in ROLLUP_MEASURES.items()])
-    long = means.unpivot(["corop_naam", "jaar"], list(ROLLUP_MEASURES), "indicator", "value")
-    coded = name_to_code(long, F.col("corop_naam"), region_codes, "geoitem")
-    return coded.select("indicator", "geoitem", F.lit("corop_id").alias("geolevel"), F.col("jaar").cast("int").alias("period"), "value")
+    return score_file_means(sums, score_files, region_codes)
 
 
 def run_code_sums(spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 4, wait: bool = True) -> StreamingQuery:
